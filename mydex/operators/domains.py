@@ -286,11 +286,20 @@ def _stack(parts, columns: list[str]) -> Column:
                       for tag, arr, fmap in parts])
 
 
+def _carry(records: DataFrame) -> list[str]:
+    """Record columns that flattening keeps; ``stem`` only when the caller supplied it."""
+    return ["create_at", "user_ref", "profile"] + (["stem"] if "stem" in records.columns else [])
+
+
 def _finish(df: DataFrame, data_type: str) -> DataFrame:
-    """Base columns first, profile columns last, in the table's column order."""
+    """Base columns first, profile columns last, in the table's column order.
+
+    A ``stem`` column, when present, is kept last for per-file exports.
+    """
     return df.select(F.lit(data_type).alias("data_type"), F.col("create_at").alias("data_created"),
                      F.col("user_ref").alias("user_id"), *COLUMNS[data_type],
-                     *[F.col(f"profile.{c}").alias(c) for c in PROFILE_COLUMNS])
+                     *[F.col(f"profile.{c}").alias(c) for c in PROFILE_COLUMNS],
+                     *(["stem"] if "stem" in df.columns else []))
 
 
 def _records_of(records: DataFrame, schemes: list[str]) -> DataFrame:
@@ -308,7 +317,7 @@ def open_market(records: DataFrame) -> DataFrame:
             + _pick(F.col("_o"), MARKET_ORDER, [c for c, _ in MARKET_ORDER])
             + _pick(F.col("_d"), MARKET_DETAIL, [c for c, _ in MARKET_DETAIL])
             + category_levels(F.col("_d.categories")))
-    flat = d.select("create_at", "user_ref", "profile", *cols)
+    flat = d.select(*_carry(records), *cols)
     flat = flat.withColumn("details_unit_option", blank_to_null("details_unit_option"))
     for c in ("details_status", "details_unit_name", "details_unit_option"):
         flat = flat.withColumn(c, scrub_text(c))
@@ -319,7 +328,7 @@ def search_keywords(records: DataFrame) -> DataFrame:
     """One row per search-engine record × keyword, outer."""
     r = _records_of(records, ["KeywordEngine"]).withColumn("_r", F.from_json("record", SEARCH_SCHEMA))
     k = r.withColumn("_k", F.explode_outer("_r.keywords"))
-    flat = k.select("create_at", "user_ref", "profile",
+    flat = k.select(*_carry(records),
                     *_pick(F.col("_r"), SEARCH, [c for c, _ in SEARCH]),
                     *_pick(F.col("_k"), SEARCH_KEYWORD, [c for c, _ in SEARCH_KEYWORD]))
     return _finish(flat.withColumn("keyword", scrub_text("keyword")), "KeywordEngine")
@@ -329,7 +338,7 @@ def medical_records(records: DataFrame) -> DataFrame:
     """One row per hospital visit × medicine, outer."""
     r = _records_of(records, ["MedicalRecord"]).withColumn("_r", F.from_json("record", MEDICAL_SCHEMA))
     m = r.withColumn("_m", F.explode_outer("_r.medicines"))
-    flat = m.select("create_at", "user_ref", "profile",
+    flat = m.select(*_carry(records),
                     *_pick(F.col("_r"), MEDICAL, [c for c, _ in MEDICAL]),
                     *_pick(F.col("_m"), MEDICINE, [c for c, _ in MEDICINE]))
     return _finish(flat, "MedicalRecord")
@@ -347,7 +356,7 @@ def checkup_general(records: DataFrame) -> DataFrame:
                       ("preview", F.col("_r.previews"), CHECKUP_PREVIEW),
                       ("result", adult, CHECKUP_RESULT)], cols)
     e = r.withColumn("_e", F.explode(stacked))
-    flat = e.select("create_at", "user_ref", "profile", F.col("_e._tag").alias("data_category"),
+    flat = e.select(*_carry(records), F.col("_e._tag").alias("data_category"),
                     F.col("_r.checkupTarget").alias("checkup_target"),
                     *[F.col(f"_e.{c}").alias(c) for c in cols])
     return _finish(flat.withColumn("opinion", scrub_text("opinion")), "MedicalCheckup_general")
@@ -390,7 +399,7 @@ def checkup_infant(records: DataFrame) -> DataFrame:
             out.append(F.col(f"_f.{c}").alias(c))
         else:
             out.append(F.col("_res")[result_cols[c]].alias(c))
-    flat = fi.select("create_at", "user_ref", "profile", *out)
+    flat = fi.select(*_carry(records), *out)
     for c in ("opinion", "oral_analysis", "oral_etc"):
         flat = flat.withColumn(c, scrub_text(c))
     return _finish(flat, "MedicalCheckup_infant")
@@ -414,7 +423,7 @@ def stock(records: DataFrame) -> DataFrame:
                       ("Assets", F.col("_a.assets"), STOCK_ASSETS)], child_cols)
     e = a.withColumn("_e", F.explode_outer(stacked))
     acct_cols = [c for c, _ in STOCK_ACCOUNT]
-    flat = e.select("create_at", "user_ref", "profile",
+    flat = e.select(*_carry(records),
                     *_pick(F.col("_p"), [m for m in INSTITUTION if m[0] != "is_connected"],
                            ["company_code", "company_name", "timestamp"]),
                     *_pick(F.col("_a"), STOCK_ACCOUNT, acct_cols),
@@ -431,7 +440,7 @@ def bank(records: DataFrame) -> DataFrame:
                       ("Details", F.col("_a.details"), BANK_DETAILS),
                       ("Transactions", F.col("_a.transactions"), BANK_TRANSACTIONS)], child_cols)
     e = a.withColumn("_e", F.explode_outer(stacked))
-    flat = e.select("create_at", "user_ref", "profile",
+    flat = e.select(*_carry(records),
                     *_pick(F.col("_p"), INSTITUTION, [c for c, _ in INSTITUTION]),
                     *_pick(F.col("_a"), BANK_ACCOUNT, [c for c, _ in BANK_ACCOUNT]),
                     F.col("_e._tag").alias("data_category"),
@@ -447,7 +456,7 @@ def card(records: DataFrame) -> DataFrame:
                       ("ForeignTransactions", F.col("_a.foreignTransactions"), CARD_TRANSACTION)],
                      child_cols)
     e = a.withColumn("_e", F.explode_outer(stacked))
-    flat = e.select("create_at", "user_ref", "profile",
+    flat = e.select(*_carry(records),
                     *_pick(F.col("_p"), INSTITUTION, [c for c, _ in INSTITUTION]),
                     *_pick(F.col("_a"), CARD_ACCOUNT, [c for c, _ in CARD_ACCOUNT]),
                     F.col("_e._tag").alias("data_category"),
@@ -482,7 +491,7 @@ def insurance(records: DataFrame) -> DataFrame:
     e = (rs.withColumn("_p", F.when(is_parent, parent))
          .withColumn("_e", F.explode_outer(stacked))
          .withColumn("_c", F.explode_outer("_e._cov")))
-    flat = e.select("create_at", "user_ref", "profile",
+    flat = e.select(*_carry(records),
                     *_pick(F.col("_p"), INSTITUTION, [c for c, _ in INSTITUTION]),
                     F.col("_e._tag").alias("data_category"),
                     *[F.col(f"_e.{c}").alias(c) for c in contract_cols],

@@ -17,6 +17,11 @@ from mydex.functions.columns import proposal_of, scheme_of, stem_of
 PAYLOAD_SCHEMA = "struct<data: array<string>>"
 
 
+def proposal_of_file(file_name) -> Column:
+    """The proposal of a delivery: its file name before the first '/'."""
+    return proposal_of(F.col(file_name) if isinstance(file_name, str) else file_name)
+
+
 def is_valid_payload(payload: Column) -> Column:
     """True when the payload is valid JSON whose top level is an object."""
     return F.json_object_keys(payload).isNotNull()

@@ -8,10 +8,16 @@ from mydex.operators import domains, envelopes, profiles
 from mydex.sources import tables
 
 
-def records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def envelope_records(deliveries: DataFrame, with_stem: bool = False) -> DataFrame:
+    """Records of valid envelopes with the envelope's profile (and stem on request)."""
+    env = profiles.with_profile(envelopes.valid_envelopes(deliveries))
+    keep = ["sub_id", "user_ref", "create_at", "profile"] + (["stem"] if with_stem else [])
+    return envelopes.records(env, keep=keep)
+
+
+def records_of(spark: SparkSession, tables_dir: str, with_stem: bool = False) -> DataFrame:
     """Records of valid, distinct envelopes with the envelope's profile."""
-    env = profiles.with_profile(envelopes.valid_envelopes(tables.read_deliveries(spark, tables_dir)))
-    return envelopes.records(env, keep=["sub_id", "stem", "user_ref", "create_at", "profile"])
+    return envelope_records(tables.read_deliveries(spark, tables_dir), with_stem)
 
 
 def domain_table(spark: SparkSession, tables_dir: str, data_type: str) -> DataFrame:
