@@ -260,9 +260,10 @@ def classify_with_rule(lines: DataFrame, rules: DataFrame) -> DataFrame:
     line × rule pairs are materialised and nothing is shuffled.
     """
     u = labels.UNCLASSIFIED
-    todo = F.col("category1") == u
+    todo = F.col("_todo")
     hit = F.get(F.filter(F.col("_rules"), lambda r: F.col("name").contains(r["keyword"])), 0)
-    out = (lines.withColumn("_rules", _rules_array(rules))
+    out = (lines.withColumn("_todo", F.col("category1") == u)
+           .withColumn("_rules", _rules_array(rules))
            .withColumn("_hit", F.when(todo & F.col("name").isNotNull(), hit)))
     for c in CATEGORIES:
         out = out.withColumn(c, F.when(todo, F.when(F.col("_hit").isNotNull(), F.col(f"_hit.{c}"))
