@@ -1,69 +1,3 @@
--- The cleaning steps in order over the purchase lines (view `shopping_lines`).
-WITH dedup AS (
-    SELECT * EXCLUDE (n_cat, rn) FROM (
-        SELECT *,
-               count(category1) OVER w AS n_cat,
-               row_number() OVER (PARTITION BY proposal, id, name_market, date, order_number, name, option
-                                  ORDER BY category1 IS NULL, sub_id, pos) AS rn
-        FROM shopping_lines
-        WINDOW w AS (PARTITION BY proposal, id, name_market, date, order_number, name, option))
-    WHERE category1 IS NOT NULL OR (n_cat = 0 AND rn = 1)
-), snapshot AS (
-    SELECT * EXCLUDE (newest) FROM (
-        SELECT *, max(create_at) OVER (PARTITION BY proposal, order_number, name_market, name, option) AS newest
-        FROM dedup)
-    WHERE create_at IS NULL OR create_at = newest
-), filled AS (
-    SELECT * REPLACE (coalesce(category1, '미분류') AS category1, coalesce(category2, '미분류') AS category2,
-                      coalesce(category3, '미분류') AS category3, coalesce(category4, '미분류') AS category4)
-    FROM snapshot
-), repaired AS (
-    SELECT * EXCLUDE (other_leaf) REPLACE (
-        CASE WHEN category3 <> '미분류' AND category4 = '미분류'
-             THEN CASE WHEN other_leaf THEN category3 || '(미분류)' ELSE category3 END
-             ELSE category4 END AS category4)
-    FROM (SELECT *, bool_or(category4 <> '미분류') OVER (PARTITION BY proposal, category1, category2, category3) AS other_leaf
-          FROM filled)
-), coerced AS (
-    SELECT * REPLACE (coalesce(o_amount, 0) AS o_amount, coalesce(o_shipping, 0) AS o_shipping,
-                      coalesce(o_payment, 0) AS o_payment, coalesce(o_saved, 0) AS o_saved,
-                      coalesce(item_amount, 0) AS item_amount, coalesce(qty, 0) AS qty,
-                      coalesce(price, 0) AS price, coalesce(option, '') AS option,
-                      CASE WHEN status LIKE '%취소%' OR status LIKE '%반품%' OR status LIKE '%환불%' OR status LIKE '%품절%'
-                           THEN 'cancel' ELSE status END AS status)
-    FROM repaired
-), counted AS (
-    SELECT *, CASE WHEN id IS NOT NULL AND date IS NOT NULL AND order_number IS NOT NULL
-                   THEN (count(name) OVER w - sum(CASE WHEN status = 'cancel' THEN 1 ELSE 0 END) OVER w)::BIGINT
-              END AS cnt_item
-    FROM coerced
-    WINDOW w AS (PARTITION BY proposal, id, date, order_number)
-), status_input AS (
-    SELECT * FROM counted WHERE cnt_item IS DISTINCT FROM 0
-), unambiguous AS (
-    SELECT * EXCLUDE (lo, hi) FROM (
-        SELECT *, min(status) OVER w AS lo, max(status) OVER w AS hi
-        FROM status_input WHERE id IS NOT NULL AND order_number IS NOT NULL AND name IS NOT NULL
-        WINDOW w AS (PARTITION BY proposal, id, order_number, o_payment, name, option))
-    WHERE lo IS NOT NULL AND lo = hi
-), aliased AS (
-    SELECT u.* REPLACE (coalesce(a.name_market, u.name_market) AS name_market)
-    FROM unambiguous u LEFT JOIN market_aliases a ON a.keyword = u.name_market
-), first_rule AS (
-    SELECT x.sub_id, x.pos,
-           arg_min(struct_pack(rule_pos := r.rule_pos, c1 := r.category1, c2 := r.category2,
-                               c3 := r.category3, c4 := r.category4), r.rule_pos) AS hit
-    FROM aliased x JOIN keyword_rules r ON contains(x.name, r.keyword)
-    WHERE x.category1 = '미분류'
-    GROUP BY x.sub_id, x.pos
-), classified AS (
-    SELECT a.* REPLACE (
-        CASE WHEN a.category1 = '미분류' THEN coalesce(f.hit.c1, '미분류') ELSE a.category1 END AS category1,
-        CASE WHEN a.category1 = '미분류' THEN CASE WHEN f.hit IS NULL THEN '미분류' ELSE f.hit.c2 END ELSE a.category2 END AS category2,
-        CASE WHEN a.category1 = '미분류' THEN CASE WHEN f.hit IS NULL THEN '미분류' ELSE f.hit.c3 END ELSE a.category3 END AS category3,
-        CASE WHEN a.category1 = '미분류' THEN CASE WHEN f.hit IS NULL THEN '미분류' ELSE f.hit.c4 END ELSE a.category4 END AS category4),
-        f.hit.rule_pos AS rule_pos
-    FROM aliased a LEFT JOIN first_rule f ON a.sub_id = f.sub_id AND a.pos = f.pos
-)
+-- Lines kept for the marts: cancelled lines dropped, year, month and cost added.
 SELECT *, substr(date, 1, 4) AS year, substr(date, 6, 2) AS month, price * qty AS cost
-FROM classified WHERE status IS DISTINCT FROM 'cancel'
+FROM classified_lines WHERE status IS DISTINCT FROM 'cancel'
