@@ -52,12 +52,12 @@ def _market_lines(groups: Column) -> Column:
 
     A list group is taken whole when its first record is an OpenMarket
     record; orders and details are inner (null or empty arrays add nothing).
+    Each record is parsed once; lambdas then read the parsed structs.
     """
     taken = F.filter(groups, lambda g: g.isNotNull() & (scheme_of(F.get(g, 0)) == "OpenMarket"))
+    parsed = F.transform(F.flatten(taken), lambda r: F.from_json(r, MARKET_SCHEMA))
 
-    def record_lines(r):
-        m = F.from_json(r, MARKET_SCHEMA)
-
+    def record_lines(m):
         def order_lines(o):
             return F.coalesce(F.transform(o["details"], lambda d: F.struct(
                 m["name"].alias("name_market"), o["date"].alias("date"),
@@ -70,8 +70,7 @@ def _market_lines(groups: Column) -> Column:
                 d["categories"].alias("categories"))), F.array())
         return F.flatten(F.coalesce(F.transform(m["orders"], order_lines), F.array()))
 
-    per_group = F.transform(taken, lambda g: F.flatten(F.transform(g, record_lines)))
-    return F.flatten(per_group)
+    return F.flatten(F.transform(parsed, record_lines))
 
 
 def shopping_lines(envelopes: DataFrame) -> DataFrame:

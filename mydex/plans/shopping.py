@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,13 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stages_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return shopping.cleaning_stages(lines_of(spark, tables_dir),
-                                    tables.read_keyword_rules(spark, tables_dir),
-                                    tables.read_market_aliases(spark, tables_dir))
+    """The cleaning steps; the kept lines are persisted because marts and
+    reports read them several times within one plan."""
+    stages = shopping.cleaning_stages(lines_of(spark, tables_dir),
+                                      tables.read_keyword_rules(spark, tables_dir),
+                                      tables.read_market_aliases(spark, tables_dir))
+    stages["kept_lines"] = stages["kept_lines"].persist(StorageLevel.MEMORY_AND_DISK)
+    return stages
 
 
 def kept_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,15 @@ def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_deliveries(submissions: DataFrame) -> DataFrame:
-    """One row per ``sub_id``: rows sharing a sub_id are identical copies."""
-    return submissions.dropDuplicates(["sub_id"])
+    """One row per ``sub_id``: rows sharing a sub_id are identical copies.
+
+    The hash partitioning by sub_id uses the session's shuffle partition
+    count explicitly, so adaptive execution does not merge the (few bytes,
+    much parsing) envelopes into a handful of tasks; the de-duplication
+    then runs inside those partitions without another shuffle.
+    """
+    n = int(submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return submissions.repartition(n, "sub_id").dropDuplicates(["sub_id"])
 
 
 def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
