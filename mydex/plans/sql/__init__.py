@@ -14,7 +14,7 @@ _HERE = Path(__file__).parent
 # Derived views, in dependency order.
 VIEWS = ["shopping_lines", "dedup_uncategorized_lines", "keep_latest_snapshot", "repair_leaf_category",
          "net_item_count", "status_input", "drop_status_conflicts", "normalize_market",
-         "classified_lines", "kept_lines", "items", "orders"]
+         "classified_lines", "kept_lines", "items", "orders", "report_buyer_spend"]
 
 
 def load(name: str) -> str:
