@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,6 +22,8 @@ def spark():
 
 
 def normalize(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, (list, tuple)):
