@@ -22,6 +22,15 @@ ORDER_KEYS = ["proposal", "year", "month", "id", "name_market", "order_number",
               "o_payment", "o_shipping", "o_saved", "create_at"]
 
 
+def _render_mix(per_cat: DataFrame, keys: list[str]) -> DataFrame:
+    """Category mix text per ``keys`` from (keys, category1, _n) counts."""
+    return (per_cat.groupBy(*keys)
+            .agg(F.array_sort(F.collect_list(F.struct("category1", "_n"))).alias("_mix"))
+            .select(*keys, F.array_join(F.transform(
+                "_mix", lambda e: F.concat(e["category1"], F.lit("("), e["_n"].cast("string"), F.lit(")"))),
+                "; ").alias("agg_c1")))
+
+
 def category_mix(items: DataFrame, keys: list[str]) -> DataFrame:
     """Text like 'food(2); home(1)': line count per category1, ascending by category.
 
@@ -29,11 +38,7 @@ def category_mix(items: DataFrame, keys: list[str]) -> DataFrame:
     holds one entry per distinct category.
     """
     per_cat = items.groupBy(*keys, "category1").agg(F.count(F.lit(1)).alias("_n"))
-    return (per_cat.groupBy(*keys)
-            .agg(F.array_sort(F.collect_list(F.struct("category1", "_n"))).alias("_mix"))
-            .select(*keys, F.array_join(F.transform(
-                "_mix", lambda e: F.concat(e["category1"], F.lit("("), e["_n"].cast("string"), F.lit(")"))),
-                "; ").alias("agg_c1")))
+    return _render_mix(per_cat, keys)
 
 
 def order_category_mix(items: DataFrame) -> DataFrame:
@@ -90,15 +95,26 @@ def lifetime_rows(orders: DataFrame) -> DataFrame:
 
 
 def shopping_order_table(kept_lines: DataFrame) -> DataFrame:
-    """Order, buyer-month and buyer-lifetime rows stacked, each with its category mix."""
+    """Order, buyer-month and buyer-lifetime rows stacked, each with its category mix.
+
+    The lines are counted once per (order, category1); the month and
+    lifetime mixes roll those counts up, so the lines are shuffled twice in
+    all (order totals and category counts) and every later step works on
+    aggregated rows.
+    """
     orders = order_rows(kept_lines)
-    items = kept_lines
-    order_mix = order_category_mix(items)
-    month_mix = category_mix(items.filter(F.col("year").isNotNull() & F.col("month").isNotNull()
-                                          & F.col("id").isNotNull()),
-                             ["proposal", "year", "month", "id"])
-    life_mix = category_mix(items.filter(F.col("id").isNotNull()), ["proposal", "id"])
-    o = orders.join(order_mix, ["proposal", "year", "month", "id", "order_number"], "left")
+    order_grain = ["proposal", "year", "month", "id", "order_number"]
+    per_cat = (kept_lines.groupBy(*order_grain, "category1")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("id").isNotNull()
+    order_mix = _render_mix(per_cat.filter(dated & F.col("order_number").isNotNull()), order_grain)
+    month_cat = (per_cat.filter(dated).groupBy("proposal", "year", "month", "id", "category1")
+                 .agg(F.sum("_n").alias("_n")))
+    month_mix = _render_mix(month_cat, ["proposal", "year", "month", "id"])
+    life_cat = (per_cat.filter(F.col("id").isNotNull()).groupBy("proposal", "id", "category1")
+                .agg(F.sum("_n").alias("_n")))
+    life_mix = _render_mix(life_cat, ["proposal", "id"])
+    o = orders.join(order_mix, order_grain, "left")
     m = month_rows(orders).join(month_mix, ["proposal", "year", "month", "id"], "left")
     life = lifetime_rows(orders).join(life_mix, ["proposal", "id"], "left")
     return (o.select(*ORDER_COLUMNS)

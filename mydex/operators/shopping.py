@@ -12,6 +12,8 @@ taxonomy-sized and adaptive execution broadcasts it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -290,11 +292,20 @@ def with_cost(lines: DataFrame) -> DataFrame:
             .withColumn("cost", F.col("price") * F.col("qty")))
 
 
-def cleaning_stages(lines: DataFrame, rules: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
-    """Every intermediate of the cleaning order, keyed by the step name."""
+def cleaning_stages(lines: DataFrame, rules: DataFrame, aliases: DataFrame,
+                    share: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every intermediate of the cleaning order, keyed by the step name.
+
+    Leaf repair reads the newest-snapshot lines twice (its taxonomy
+    aggregate and the lines it repairs); ``share`` (for example a persist)
+    is applied to that stage so the parse and the two shuffles before it run
+    once.
+    """
     s: dict[str, DataFrame] = {"shopping_lines": lines}
     s["dedup_uncategorized_lines"] = dedup_uncategorized(lines)
     s["keep_latest_snapshot"] = keep_latest_snapshot(s["dedup_uncategorized_lines"])
+    if share is not None:
+        s["keep_latest_snapshot"] = share(s["keep_latest_snapshot"])
     s["repair_leaf_category"] = repair_leaf_category(fill_categories(s["keep_latest_snapshot"]))
     s["net_item_count"] = net_item_count(normalize_statuses(coerce_measures(s["repair_leaf_category"])))
     s["status_input"] = drop_cancelled_orders(s["net_item_count"])

@@ -20,11 +20,17 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stages_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The cleaning steps; the kept lines are persisted because marts and
-    reports read them several times within one plan."""
+    """The cleaning steps.
+
+    The newest-snapshot lines are persisted because leaf repair reads them
+    twice, and the kept lines because marts and reports read them several
+    times within one plan.  Both spill to disk rather than fail, and lost
+    blocks are recomputed from the plan.
+    """
     stages = shopping.cleaning_stages(lines_of(spark, tables_dir),
                                       tables.read_keyword_rules(spark, tables_dir),
-                                      tables.read_market_aliases(spark, tables_dir))
+                                      tables.read_market_aliases(spark, tables_dir),
+                                      share=lambda df: df.persist(StorageLevel.MEMORY_AND_DISK))
     stages["kept_lines"] = stages["kept_lines"].persist(StorageLevel.MEMORY_AND_DISK)
     return stages
 
