@@ -1,13 +1,14 @@
 """Shopping purchase lines and the cleaning steps of the item table.
 
 Every step keeps ``proposal`` in its grouping keys, so one run cleans all
-proposals at once.  Facts about the copies of one order line (its newest
-snapshot, its status set, its order's net item count) are whole-group
-window aggregates: such a group is bounded by how often one order is
-resubmitted, and a window keeps the plan to one shuffle per step.  Facts
-about a whole category (leaf repair) are hot by nature, so they are
-aggregated with map-side combining and joined back; the aggregate is
-taxonomy-sized and adaptive execution broadcasts it.
+proposals at once.  The newest-snapshot step groups lines across
+users and can meet keys shared by many lines (null order numbers of a
+popular product), so it is an aggregate combined on the map side and joined
+back, where adaptive execution splits a hot key.  Steps whose groups are
+one user's copies of one order line (duplicate removal, net item count,
+status conflicts) are whole-group windows: one shuffle each, and lines with
+an incomplete key are split apart or dropped where the step allows.  Facts about a whole category (leaf
+repair) are aggregated and joined back; that aggregate is taxonomy-sized.
 """
 
 from __future__ import annotations
@@ -112,7 +113,8 @@ def dedup_uncategorized(lines: DataFrame) -> DataFrame:
     Group: (proposal, id, name_market, date, order_number, name, option), nulls
     grouping together.  Categorised lines always stay; an uncategorised line
     stays only when its group has no categorised line and it is the first by
-    (sub_id, pos).  A group holds the copies of one order line.
+    (sub_id, pos).  A group holds one user's copies of one order line, so it
+    is a whole-group window: one shuffle and no second read of the lines.
     """
     w = _whole(["proposal", "id", "name_market", "date", "order_number", "name", "option"])
     marked = (lines.withColumn("_n_cat", F.count("category1").over(w))
@@ -125,13 +127,18 @@ def dedup_uncategorized(lines: DataFrame) -> DataFrame:
 def keep_latest_snapshot(lines: DataFrame) -> DataFrame:
     """Keep the newest snapshot of each order line, across users.
 
-    Group: (proposal, order_number, name_market, name, option).  Lines whose
-    create_at is the greatest text are kept (ties too); null create_at lines
-    are always kept and do not compete.
+    Group: (proposal, order_number, name_market, name, option), nulls grouping
+    together.  Lines whose create_at is the greatest text are kept (ties
+    too); null create_at lines are always kept and do not compete.
+
+    The newest create_at per group is a map-side-combined aggregate joined
+    back on the null-safe key; adaptive execution splits the join of a key
+    that holds a large share of the lines.
     """
-    w = _whole(["proposal", "order_number", "name_market", "name", "option"])
-    marked = lines.withColumn("_newest", F.max("create_at").over(w))
-    return (marked.filter(F.col("create_at").isNull() | (F.col("create_at") == F.col("_newest")))
+    keys = ["proposal", "order_number", "name_market", "name", "option"]
+    newest = lines.groupBy(*keys).agg(F.max("create_at").alias("_newest"))
+    j = null_safe_join(lines, newest, keys, "inner")
+    return (j.filter(F.col("create_at").isNull() | (F.col("create_at") == F.col("_newest")))
             .select(*lines.columns))
 
 
@@ -296,13 +303,16 @@ def cleaning_stages(lines: DataFrame, rules: DataFrame, aliases: DataFrame,
                     share: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every intermediate of the cleaning order, keyed by the step name.
 
-    Leaf repair reads the newest-snapshot lines twice (its taxonomy
-    aggregate and the lines it repairs); ``share`` (for example a persist)
-    is applied to that stage so the parse and the two shuffles before it run
-    once.
+    The newest-snapshot step reads its input twice (aggregate and join
+    back), and leaf repair reads the newest-snapshot lines twice (its
+    taxonomy aggregate and the lines it repairs); ``share`` (for example a
+    persist) is applied to both inputs so the payload parse and the shuffles
+    before repair run once.
     """
     s: dict[str, DataFrame] = {"shopping_lines": lines}
     s["dedup_uncategorized_lines"] = dedup_uncategorized(lines)
+    if share is not None:
+        s["dedup_uncategorized_lines"] = share(s["dedup_uncategorized_lines"])
     s["keep_latest_snapshot"] = keep_latest_snapshot(s["dedup_uncategorized_lines"])
     if share is not None:
         s["keep_latest_snapshot"] = share(s["keep_latest_snapshot"])
