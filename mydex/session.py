@@ -7,14 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: ANSI semantics, UTC timestamps, and adaptive
-# execution so that shuffle partitions coalesce and skewed joins split.
+# Settings every job relies on: ANSI semantics, UTC timestamps, adaptive
+# execution so that shuffle partitions coalesce and skewed joins split, and
+# RocksDB streaming state, which keeps the seen-delivery ids of the streams
+# on local disk instead of the executor heap.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

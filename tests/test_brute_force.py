@@ -14,6 +14,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from mydex.operators import domains as D
 from mydex.operators.domains import MARKET, MARKET_DETAIL, MARKET_ORDER, SEARCH, SEARCH_KEYWORD
 from mydex.plans import analytics, convert
 
@@ -214,3 +215,162 @@ def test_convert_open_market(spark, scale):
                                    scrub(option)) + levels + prof)
     df = convert.convert_open_market(spark, tables_dir(scale))
     assert rows_of(df) == sorted(expected, key=repr)
+
+
+# ------------------------------------------------------------ other domains
+
+def base_row(d, prof, data_type, columns):
+    row = dict.fromkeys(columns)
+    row.update(data_type=data_type, data_created=d["create_at"], user_id=d["user_ref"])
+    row.update(zip(["user_gender", "user_birth", "user_region", "user_email", "user_installed_app",
+                    "user_device_model", "user_mobile_carrier", "user_name", "user_phone_number"], prof))
+    return row
+
+
+def fill(row, node, fmap):
+    for col, value in zip([c for c, _ in fmap], fields(node, fmap)):
+        row[col] = value
+    return row
+
+
+def items(node, key):
+    value = node.get(key) if isinstance(node, dict) else None
+    return value if isinstance(value, list) else []
+
+
+def check(spark, scale, job, expected_dicts):
+    df = job(spark, tables_dir(scale))
+    expected = [tuple(normalize(r[c]) for c in df.columns) for r in expected_dicts]
+    assert rows_of(df) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_medical_records(spark, scale):
+    df_cols = convert.convert_medical_records(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        if scheme(r) == "MedicalRecord":
+            for m in children(r, "medicines"):
+                out.append(fill(fill(base_row(d, prof, "MedicalRecord", df_cols), r, D.MEDICAL), m, D.MEDICINE))
+    check(spark, scale, convert.convert_medical_records, out)
+
+
+def stacked_rows(row, kids):
+    """One copy of ``row`` per (tag, child, field map); one untagged row when there are none."""
+    if not kids:
+        return [dict(row, data_category=None)]
+    return [fill(dict(row, data_category=tag), child, fmap) for tag, child, fmap in kids]
+
+
+def account_rows(d, prof, r, data_type, parent_scheme, columns, account_map, kid_specs):
+    if scheme(r) == parent_scheme:
+        parent, accounts = r, children(r, "accounts")
+    else:
+        parent, accounts = None, [r]
+    out = []
+    for acc in accounts:
+        row = fill(fill(base_row(d, prof, data_type, columns), parent, D.INSTITUTION), acc, account_map)
+        kids = [(tag, c, fmap) for key, tag, fmap in kid_specs for c in items(acc, key)]
+        out += stacked_rows(row, kids)
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_stock(spark, scale):
+    cols = convert.convert_stock(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        if scheme(r) in ("FPStock", "FPStockAccount"):
+            out += account_rows(d, prof, r, "FPStock", "FPStock", cols, D.STOCK_ACCOUNT,
+                                [("basics", "Basics", D.STOCK_BASICS), ("assets", "Assets", D.STOCK_ASSETS)])
+    check(spark, scale, convert.convert_stock, out)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_bank(spark, scale):
+    cols = convert.convert_bank(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        if scheme(r) in ("FPBank", "FPBankAccount"):
+            out += account_rows(d, prof, r, "FPBank", "FPBank", cols, D.BANK_ACCOUNT,
+                                [("basics", "Basics", D.BANK_BASICS), ("details", "Details", D.BANK_DETAILS),
+                                 ("transactions", "Transactions", D.BANK_TRANSACTIONS)])
+    check(spark, scale, convert.convert_bank, out)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_card(spark, scale):
+    cols = convert.convert_card(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        if scheme(r) in ("FPCard", "FPCardAccount"):
+            out += account_rows(d, prof, r, "FPCard_account_transaction", "FPCard", cols, D.CARD_ACCOUNT,
+                                [("domesticTransactions", "DomesticTransactions", D.CARD_TRANSACTION),
+                                 ("foreignTransactions", "ForeignTransactions", D.CARD_TRANSACTION)])
+    check(spark, scale, convert.convert_card, out)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_insurance(spark, scale):
+    cols = convert.convert_insurance(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        s = scheme(r)
+        if s not in ("FPInsurance", "FPInsuranceContract", "FPInsuranceCarContract"):
+            continue
+        parent = r if s == "FPInsurance" else None
+        contracts = items(r, "contracts") if parent else ([r] if s == "FPInsuranceContract" else [])
+        cars = items(r, "carContracts") if parent else ([r] if s == "FPInsuranceCarContract" else [])
+        row = fill(base_row(d, prof, "FPInsurance", cols), parent, D.INSTITUTION)
+        if not contracts and not cars:
+            out.append(dict(row, data_category=None))
+        for c in contracts:
+            crow = fill(dict(row, data_category="Contract"), c, D.INSURANCE_CONTRACT)
+            for cov in children(c, "coverages"):
+                out.append(fill(dict(crow), cov, D.COVERAGE))
+        for c in cars:
+            out.append(fill(dict(row, data_category="CarContract"), c, D.INSURANCE_CAR_CONTRACT))
+    check(spark, scale, convert.convert_insurance, out)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_checkup_general(spark, scale):
+    cols = convert.convert_checkup_general(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        if scheme(r) != "MedicalCheckup":
+            continue
+        row = base_row(d, prof, "MedicalCheckup_general", cols)
+        row["checkup_target"] = text(r.get("checkupTarget"))
+        kids = ([("reference", c, D.CHECKUP_REFERENCE) for c in items(r, "references")]
+                + [("preview", c, D.CHECKUP_PREVIEW) for c in items(r, "previews")]
+                + [("result", c, D.CHECKUP_RESULT) for c in items(r, "results")
+                   if isinstance(c, dict) and text(c.get("type")) == "0"])
+        for tag, child, fmap in kids:
+            x = fill(dict(row, data_category=tag), child, fmap)
+            x["opinion"] = scrub(x["opinion"])
+            out.append(x)
+    check(spark, scale, convert.convert_checkup_general, out)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_convert_checkup_infant(spark, scale):
+    cols = convert.convert_checkup_infant(spark, tables_dir(scale)).columns
+    out = []
+    for d, prof, r in records(scale):
+        if scheme(r) != "MedicalCheckup":
+            continue
+        for res in items(r, "results"):
+            if not isinstance(res, dict) or text(res.get("type")) not in ("1", "2"):
+                continue
+            for key in D.INFANT_CHECKUP_ARRAYS:
+                for chk in items(res, key):
+                    row = fill(fill(dict(base_row(d, prof, "MedicalCheckup_infant", cols), data_category=key),
+                                    res, D.CHECKUP_RESULT), chk, D.INFANT_CHECKUP)
+                    findings = [(tag, f) for arr, tag in D.INFANT_FINDING_ARRAYS for f in items(chk, arr)]
+                    for tag, f in findings or [(None, None)]:
+                        x = fill(dict(row, result_type=tag), f, D.INFANT_FINDING)
+                        for c in ("opinion", "oral_analysis", "oral_etc"):
+                            x[c] = scrub(x[c])
+                        out.append(x)
+    check(spark, scale, convert.convert_checkup_infant, out)
