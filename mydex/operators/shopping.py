@@ -147,25 +147,42 @@ def fill_categories(lines: DataFrame) -> DataFrame:
     return lines.fillna(labels.UNCLASSIFIED, subset=CATEGORIES)
 
 
+LEAF_PATH = ["proposal", "category1", "category2", "category3"]
+
+
+def leaf_flags(lines: DataFrame) -> DataFrame:
+    """Per category path (proposal, category1..3): ``_other_leaf`` is 1 when a
+    category4 other than the unclassified label is seen under it, else 0."""
+    return lines.groupBy(*LEAF_PATH).agg(
+        F.max((F.col("category4") != labels.UNCLASSIFIED).cast("int")).alias("_other_leaf"))
+
+
+def is_repair_target() -> Column:
+    """Lines whose leaf repair depends on their path's flag."""
+    u = labels.UNCLASSIFIED
+    return (F.col("category3") != u) & (F.col("category4") == u)
+
+
+def repair_with_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """Leaf repair of ``lines`` given the path flags of all lines (see repair_leaf_category)."""
+    u = labels.UNCLASSIFIED
+    j = null_safe_join(lines, flags, LEAF_PATH, "left")
+    repaired = (F.when(F.col("_other_leaf") == 1, F.concat(F.col("category3"), F.lit(f"({u})")))
+                .otherwise(F.col("category3")))
+    return j.withColumn("category4", F.when(is_repair_target(), repaired).otherwise(F.col("category4"))) \
+        .select(*lines.columns)
+
+
 def repair_leaf_category(lines: DataFrame) -> DataFrame:
     """Fill an unknown category4 from category3.
 
     For lines with a known category3 and unknown category4: when no other
     category4 is seen under their (category1, category2, category3) among all
     lines, category4 becomes category3, otherwise category3 + '(미분류)'.
-    The taxonomy aggregate is small; adaptive execution broadcasts it when
-    its measured size allows.
+    The path aggregate is taxonomy-sized; adaptive execution broadcasts it
+    when its measured size allows.
     """
-    u = labels.UNCLASSIFIED
-    keys = ["proposal", "category1", "category2", "category3"]
-    taxonomy = lines.groupBy(*keys).agg(
-        F.max((F.col("category4") != u).cast("int")).alias("_other_leaf"))
-    j = null_safe_join(lines, taxonomy, keys, "inner")
-    target = (F.col("category3") != u) & (F.col("category4") == u)
-    repaired = (F.when(F.col("_other_leaf") == 1, F.concat(F.col("category3"), F.lit(f"({u})")))
-                .otherwise(F.col("category3")))
-    return j.withColumn("category4", F.when(target, repaired).otherwise(F.col("category4"))) \
-        .select(*lines.columns)
+    return repair_with_flags(lines, leaf_flags(lines))
 
 
 def coerce_measures(lines: DataFrame) -> DataFrame:
@@ -317,7 +334,17 @@ def cleaning_stages(lines: DataFrame, rules: DataFrame, aliases: DataFrame,
     if share is not None:
         s["keep_latest_snapshot"] = share(s["keep_latest_snapshot"])
     s["repair_leaf_category"] = repair_leaf_category(fill_categories(s["keep_latest_snapshot"]))
-    s["net_item_count"] = net_item_count(normalize_statuses(coerce_measures(s["repair_leaf_category"])))
+    s.update(after_repair(s["repair_leaf_category"], rules, aliases))
+    return s
+
+
+def after_repair(repaired: DataFrame, rules: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
+    """The cleaning steps after leaf repair, keyed by the step name.
+
+    Every group they use lies within one (proposal, order_number) scope.
+    """
+    s: dict[str, DataFrame] = {}
+    s["net_item_count"] = net_item_count(normalize_statuses(coerce_measures(repaired)))
     s["status_input"] = drop_cancelled_orders(s["net_item_count"])
     s["drop_status_conflicts"] = drop_status_conflicts(s["status_input"])
     s["normalize_market"] = normalize_market(s["drop_status_conflicts"], aliases)

@@ -9,25 +9,25 @@ streaming state (kept in the checkpoint, so a restart never re-emits one).
 * Outputs that are restated when late data arrives (the item table, buyer
   monthly totals, daily counts) are written per micro-batch as a new version
   of the keys the batch touched (``batch_id=N`` folders); the current table
-  keeps, per key, the rows of its newest version.  A replayed batch rewrites
-  only its own version folder.
+  keeps, per key, the rows of its newest version.  A replayed batch finds
+  its committed versions and skips them.  The shopping marts are maintained
+  by ``operators.incremental``, which restates only the order scopes and
+  buyers a batch affects.
 
 The final tables equal the batch jobs over all distinct deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mydex.functions.columns import parse_created, proposal_of
-from mydex.operators import envelopes, marts, shopping, analytics
-from mydex.operators import domains
+from mydex.functions.columns import parse_created
+from mydex.operators import analytics, domains, envelopes, incremental, shopping
 from mydex.plans.convert import envelope_records
 from mydex.sources import exports as sink
+from mydex.sources.versions import path_exists, write_version
 
 SUBMISSION_SCHEMA = T.StructType([
     T.StructField("sub_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -56,23 +56,8 @@ def run_until_caught_up(writer) -> None:
         raise q.exception()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def write_version(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's version; a committed version is never rewritten."""
-    target = f"{path}/batch_id={batch_id}"
-    if _path_exists(spark, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").parquet(target)
-
-
 def current_version(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows of the newest version of each key."""
+    """Rows of the newest version of each key (versions that wrote their own keys)."""
     v = spark.read.parquet(path)
     latest = v.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return v.join(latest, keys + ["batch_id"], "left_semi").drop("batch_id")
@@ -89,54 +74,36 @@ def dedup_deliveries(spark: SparkSession, source: str, out: str, checkpoint: str
     return spark.read.parquet(out)
 
 
-def _keyed_restatement(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       key: Callable[[DataFrame], DataFrame],
-                       rebuild: Callable[[DataFrame], DataFrame], key_cols: list[str],
-                       pattern: str | None = None) -> None:
-    """Store deliveries, then per batch rebuild the keys it touched from all stored deliveries."""
-    store = f"{out}/deliveries"
-
+def _incremental_marts(spark: SparkSession, source: str, state: str, checkpoint: str,
+                       rules: DataFrame, aliases: DataFrame, pattern: str | None = None) -> None:
+    """Fold every micro-batch of new deliveries into the incremental mart state."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("proposal", proposal_of("file_name"))
-        write_version(spark, batch, store, batch_id)
-        touched = key(batch).distinct()
-        stored = spark.read.parquet(store).drop("batch_id")
-        scope = stored.join(touched, key_cols, "left_semi")
-        write_version(spark, rebuild(scope), f"{out}/current", batch_id)
+        incremental.apply_batch(spark, state, batch_id, batch, rules, aliases)
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
                         .option("checkpointLocation", checkpoint))
 
 
-def _items_and_orders(deliveries: DataFrame, rules: DataFrame, aliases: DataFrame):
-    kept = shopping.cleaning_stages(
-        shopping.shopping_lines(envelopes.valid_envelopes(deliveries.drop("proposal"))),
-        rules, aliases)["kept_lines"]
-    return shopping.item_table(kept), marts.shopping_order_table(kept)
-
-
 def preprocess_shopping_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                rules: DataFrame, aliases: DataFrame, pattern: str | None = None) -> DataFrame:
-    """The item table kept current as submissions arrive; proposals are restated whole."""
-    _keyed_restatement(
-        spark, source, out, checkpoint,
-        key=lambda b: b.select("proposal"),
-        rebuild=lambda d: _items_and_orders(d, rules, aliases)[0],
-        key_cols=["proposal"], pattern=pattern)
-    return current_version(spark, f"{out}/current", ["proposal"]).select(*shopping.ITEM_COLUMNS)
+    """The item table kept current as submissions arrive.
+
+    Each micro-batch restates only the order scopes it touches (and those
+    whose leaf repair it changes); see ``operators.incremental``.
+    """
+    _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern)
+    return shopping.item_table(incremental.kept_lines(spark, out))
 
 
 def monthly_spend_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          rules: DataFrame, aliases: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Each buyer's monthly totals kept current, late resubmissions included."""
-    def rebuild(d):
-        orders = _items_and_orders(d, rules, aliases)[1]
-        return analytics.month_totals(orders).select(
-            "proposal", "id", "year", "month", "cnt_order", "cnt_item", "sum_cost", "o_payment")
-    _keyed_restatement(spark, source, out, checkpoint, key=lambda b: b.select("proposal"),
-                       rebuild=rebuild, key_cols=["proposal"], pattern=pattern)
-    return current_version(spark, f"{out}/current", ["proposal"]).select(
-        "proposal", "id", "year", "month", "cnt_order", "cnt_item", "sum_cost", "o_payment")
+    """Each buyer's monthly totals kept current, late resubmissions included.
+
+    Each micro-batch writes new month-total rows for the buyers whose lines it
+    restated, so consumers see updates as totals change.
+    """
+    _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern)
+    return incremental.month_totals(spark, out)
 
 
 def _day(c) -> F.Column:
@@ -189,7 +156,7 @@ def convert_exports_stream(spark: SparkSession, source: str, out: str, checkpoin
     parts = []
     for data_type in domains.FLATTENERS:
         path = f"{out}/{data_type}"
-        if _path_exists(spark, path):
+        if path_exists(spark, path):
             parts.append(spark.read.parquet(path).groupBy("stem")
                          .agg(F.count(F.lit(1)).alias("row_count"))
                          .select("stem", F.lit(data_type).alias("data_type"), "row_count"))

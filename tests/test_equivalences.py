@@ -3,7 +3,8 @@
 Each streaming job reads the submissions table as its landing folder and
 processes everything available; its final table is compared with the batch
 job over all distinct deliveries.  The merge job splits the deliveries in
-two and must equal a full rebuild.
+two, and incremental maintenance folds them in arrival-ordered batches (the
+last one twice); both must equal a full rebuild.
 """
 
 from __future__ import annotations
@@ -99,3 +100,31 @@ def test_approx_top_markets_bounds(spark, scale):
                    & ((F.col("lines_est") < F.col("n"))
                       | (F.col("lines_est") > F.col("n") + F.col("total") * 0.001))).count()
     assert (missing, too_small, off) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_incremental_batches_equal_rebuild(spark, scale):
+    """Deliveries folded in four arrival-ordered batches, the last one twice."""
+    from mydex.operators import incremental
+    from mydex.operators.shopping import item_table
+    from mydex.session import scratch_path
+    d = tables_dir(scale)
+    deliveries = tables.read_deliveries(spark, d)
+    rules, aliases = tables.read_keyword_rules(spark, d), tables.read_market_aliases(spark, d)
+    cuts = deliveries.agg(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75], 1000)).first()[0]
+    bounds = [None, *cuts, None]
+    state = scratch_path(spark, "test-incremental")
+    micros = F.unix_micros("received_at")
+    for i in range(4):
+        part = deliveries
+        if bounds[i] is not None:
+            part = part.filter(micros > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(micros <= bounds[i + 1])
+        incremental.apply_batch(spark, state, i, part, rules, aliases)
+    incremental.apply_batch(spark, state, 4, deliveries.filter(micros > bounds[3]), rules, aliases)
+    items = shopping.preprocess_shopping(spark, d)
+    assert rows_of(item_table(incremental.kept_lines(spark, state))) == rows_of(items)
+    cols = ["proposal", "id", "year", "month", "cnt_order", "cnt_item", "sum_cost", "o_payment"]
+    month_rows = shopping.shopping_order_table(spark, d).filter(F.col("name_market") == "월합계")
+    assert rows_of(incremental.month_totals(spark, state)) == rows_of(month_rows, cols)
