@@ -215,22 +215,34 @@ def search_keyword_trends(search: DataFrame) -> DataFrame:
 def search_to_purchase(search: DataFrame, kept_lines: DataFrame, days: int = 7) -> DataFrame:
     """Share of searches followed within ``days`` by a purchase whose name contains the keyword.
 
-    Searches are reduced to (user, keyword, day) with a count; each key is
-    expanded to the days it can convert on and equi-joined to the buyer's
-    purchases of that day, so pairs only form within one user-day.
+    Searches are reduced to (user, keyword, day) with a count and expanded
+    to the days they can convert on.  "Name contains keyword" becomes an
+    equi-join: each purchased name is cut into its substrings of the lengths
+    that its buyer searched for, so only matching (keyword, day) keys meet
+    and no search is paired with a purchase it does not match.  The work is
+    linear in name length times the buyer's distinct keyword lengths.
     """
     s = search_terms(search).filter(F.col("user_id").isNotNull())
     s = s.withColumn("_day", F.try_to_date(F.substring("use_date", 1, 10), "yyyy-MM-dd"))
     keys = (s.filter(F.col("_day").isNotNull())
             .groupBy(F.col("user_id").alias("_user"), "keyword_norm", "_day")
             .agg(F.count(F.lit(1)).alias("_n")))
+    lengths = (keys.groupBy("_user")
+               .agg(F.collect_set(F.length("keyword_norm")).alias("_lengths")))
     pdate = F.try_to_date(F.regexp_replace(F.substring("date", 1, 10), "[./]", "-"), "yyyy-MM-dd")
     buys = (kept_lines.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
             .select(F.col("id").alias("_user"), pdate.alias("_bday"), F.lower("name").alias("_name"))
             .filter(F.col("_bday").isNotNull()).distinct())
-    reach = keys.withColumn("_bday", F.explode(F.sequence(F.col("_day"), F.date_add("_day", days))))
-    hits = (reach.join(buys, ["_user", "_bday"])
-            .filter(F.col("_name").contains(F.col("keyword_norm")))
+    name = F.col("_name")
+    pieces = F.flatten(F.transform(
+        F.filter("_lengths", lambda n: n <= F.length(name)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(name) - n + 1),
+                              lambda i: F.substring(name, i, n))))
+    bought = (buys.join(lengths, "_user")
+              .select("_user", "_bday", F.explode(pieces).alias("keyword_norm")).distinct())
+    reach = keys.select("_user", "keyword_norm", "_day",
+                        F.explode(F.sequence(F.col("_day"), F.date_add("_day", days))).alias("_bday"))
+    hits = (reach.join(bought, ["_user", "keyword_norm", "_bday"], "left_semi")
             .select("_user", "keyword_norm", "_day").distinct()
             .withColumn("_hit", F.lit(True)))
     j = keys.join(hits, ["_user", "keyword_norm", "_day"], "left")

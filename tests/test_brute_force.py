@@ -374,3 +374,42 @@ def test_convert_checkup_infant(spark, scale):
                             x[c] = scrub(x[c])
                         out.append(x)
     check(spark, scale, convert.convert_checkup_infant, out)
+
+
+def iso_day(text_value, separators="-"):
+    if text_value is None:
+        return None
+    head = text_value[:10]
+    for sep in separators:
+        head = head.replace(sep, "-")
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", head):
+        return None
+    try:
+        return datetime.date.fromisoformat(head)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_search_to_purchase(spark, scale):
+    from mydex.plans import shopping
+    d = tables_dir(scale)
+    searches = []
+    for r in convert.convert_search_keywords(spark, d).select("user_id", "keyword", "use_date").collect():
+        kw = (r["keyword"] or "").strip(" ").lower()
+        day = iso_day(r["use_date"])
+        if r["user_id"] is not None and kw and day is not None:
+            searches.append((r["user_id"], kw, day))
+    buys = {}
+    for r in shopping.kept_lines_of(spark, d).select("id", "name", "date").collect():
+        day = iso_day(r["date"], "-./")
+        if r["id"] is not None and r["name"] is not None and day is not None:
+            buys.setdefault(r["id"], []).append((r["name"].lower(), day))
+    totals = {}
+    for user, kw, day in searches:
+        hit = any(kw in name and 0 <= (bday - day).days <= 7 for name, bday in buys.get(user, []))
+        t = totals.setdefault(kw, [0, 0])
+        t[0] += 1
+        t[1] += hit
+    expected = [tuple(normalize(x) for x in (kw, n, c, c / n)) for kw, (n, c) in totals.items()]
+    assert rows_of(analytics.search_to_purchase(spark, d)) == sorted(expected, key=repr)
