@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mydex import labels
 from mydex.functions.formats import format_quantity, format_ratio, format_share
+from mydex.session import checkpoint_dir
 from mydex.sources.lookups import checked_broadcast
 
 SCOPE_KEYS = ["request_id", "year", "month", "cate", "label"]
@@ -81,50 +82,60 @@ def funnel(spend: DataFrame) -> DataFrame:
                     "item", ratio("item").alias("per_item"))
 
 
+def percentile_targets(values: DataFrame, keys: list[str], value: str, ps: list[float],
+                       accuracy: int = 10_000, extra: list | None = None) -> DataFrame:
+    """One aggregate per group: ``extra`` aggregates plus, per percentile, its
+    target position and a sketch bracket [``_lo``, ``_hi``] around it."""
+    delta = 3.0 / accuracy
+    probes = [x for p in ps for x in (max(p - delta, 0.0), min(p + delta, 1.0))]
+    return values.groupBy(*keys).agg(
+        *(extra or []), F.count(value).alias("_n"),
+        F.percentile_approx(value, probes, accuracy).alias("_probe"))
+
+
 def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps: list[float],
-                      accuracy: int = 10_000, fallback: bool = True) -> DataFrame:
+                      accuracy: int = 10_000, fallback: bool = True,
+                      stats: DataFrame | None = None) -> DataFrame:
     """Exact percentiles (linear interpolation at p × (n − 1)) of ``value`` per ``keys``.
 
     No group is gathered in one task.  A quantile sketch of bounded size
-    brackets each target rank; distributed counts place the bracket in the
-    sorted order; only the distinct values inside the bracket (about
-    8 × n / accuracy of them) are ranked exactly.  A group whose bracket
-    misses its rank, which the sketch's error bound rules out, is computed
-    with the in-memory exact aggregate instead (or left out when
-    ``fallback`` is false).  Output: ``keys`` plus ``_p``, an array with one
-    value per ``ps``.
+    brackets each target rank (``percentile_targets``, or ``stats`` when
+    the caller already has it); one aggregation then counts, per group and
+    percentile, the values below the bracket and the distinct values inside
+    it (about 8 × n / accuracy of them), and only those are ranked exactly.
+    A group whose bracket misses its rank, which the sketch's error bound
+    rules out, is computed with the in-memory exact aggregate instead (or
+    left out when ``fallback`` is false).  Output: ``keys`` plus ``_p``, an
+    array with one value per ``ps``.
     """
-    delta = 3.0 / accuracy
-    probes = [x for p in ps for x in (max(p - delta, 0.0), min(p + delta, 1.0))]
-    stats = values.groupBy(*keys).agg(
-        F.count(value).alias("_n"),
-        F.percentile_approx(value, probes, accuracy).alias("_probe"))
-    targets = stats.select(*keys, "_n", F.explode(F.array(*[
+    st = stats if stats is not None else percentile_targets(values, keys, value, ps, accuracy)
+    targets = st.select(*keys, "_n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.lit(p).alias("_pv"),
                  F.col("_probe")[2 * i].alias("_lo"), F.col("_probe")[2 * i + 1].alias("_hi"))
         for i, p in enumerate(ps)])).alias("_t")).select(*keys, "_n", "_t.*")
     h = F.col("_pv") * (F.col("_n") - 1)
-    targets = targets.withColumn("_r1", F.floor(h)).withColumn("_r2", F.ceil(h)).withColumn("_h", h)
+    targets = targets.select(*keys, "_i", "_lo", "_hi", h.alias("_h"),
+                             F.floor(h).alias("_r1"), F.ceil(h).alias("_r2"))
     v = F.col(value)
-    j = values.select(*keys, value).join(targets, keys)
-    placed = j.groupBy(*keys, "_i").agg(
-        F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(v <= F.col("_hi")).alias("_upto"))
-    in_bracket = (j.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
-                  .groupBy(*keys, "_i", value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*keys, "_i").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (in_bracket.join(placed, keys + ["_i"]).join(targets, keys + ["_i"])
-              .withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1))
-    picked = ranked.groupBy(*keys, "_i").agg(
-        F.min(F.when(F.col("_end") >= F.col("_r1"), v)).alias("_v1"),
-        F.min(F.when(F.col("_end") >= F.col("_r2"), v)).alias("_v2"),
-        F.first("_h").alias("_h"), F.first("_r1").alias("_r1"),
-        F.first("_below").alias("_below"), F.first("_upto").alias("_upto"), F.first("_r2").alias("_r2"))
-    ok = (F.col("_below") <= F.col("_r1")) & (F.col("_r2") < F.col("_upto"))
+    below = v < F.col("_lo")
+    counted = (values.select(*keys, value).join(targets, keys)
+               .filter(v <= F.col("_hi"))
+               .groupBy(*keys, "_i", "_h", "_r1", "_r2", below.alias("_below"),
+                        F.when(~below, v).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    w = (Window.partitionBy(*keys, "_i").orderBy(F.col("_below").desc(), "_v")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("_end", F.sum("_c").over(w) - 1)
+    picked = ranked.groupBy(*keys, "_i", "_h", "_r1", "_r2").agg(
+        F.min(F.when(F.col("_end") >= F.col("_r1"), F.col("_v"))).alias("_v1"),
+        F.min(F.when(F.col("_end") >= F.col("_r2"), F.col("_v"))).alias("_v2"),
+        F.coalesce(F.sum(F.when(F.col("_below"), F.col("_c"))), F.lit(0)).alias("_nb"),
+        F.max("_end").alias("_last"))
+    ok = (F.col("_nb") <= F.col("_r1")) & (F.col("_r2") <= F.col("_last"))
     interp = F.col("_v1") + (F.col("_h") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
-    per = picked.select(*keys, "_i", F.when(ok, interp).alias("_x"), ok.alias("_ok"))
-    exact = (per.groupBy(*keys)
-             .agg(F.array_sort(F.collect_list(F.struct("_i", "_x"))).alias("_xs"),
-                  F.min(F.col("_ok").cast("int")).alias("_all_ok")))
+    exact = (picked.groupBy(*keys)
+             .agg(F.array_sort(F.collect_list(F.struct("_i", F.when(ok, interp).alias("_x")))).alias("_xs"),
+                  F.min(ok.cast("int")).alias("_all_ok")))
     good = exact.filter(F.col("_all_ok") == 1).select(*keys, F.transform("_xs", lambda e: e["_x"]).alias("_p"))
     if not fallback:
         return good
@@ -138,18 +149,23 @@ def distribution(spend: DataFrame, q1: float = 25.0, q3: float = 75.0) -> DataFr
     """Count, total, mean, min, quartiles, median and max of money and items per scope.
 
     Percentiles are exact with linear interpolation at p × (n − 1), computed
-    without gathering a scope's buyers in one task (``exact_percentiles``).
+    without gathering a scope's buyers in one task (``exact_percentiles``);
+    the plain aggregates ride on the same pass as the percentile sketch.
+    The per-buyer values are read twice, so they are checkpointed once to
+    the shared checkpoint folder (one row per buyer, scope and measure).
     """
+    checkpoint_dir(spend.sparkSession)
     long = spend.select(*SCOPE_KEYS, "id", F.explode(F.array(
         F.struct(F.lit(labels.MONEY_SPENT).alias("type"), F.col("money").cast("double").alias("v")),
         F.struct(F.lit(labels.ITEMS_BOUGHT).alias("type"), F.col("item").cast("double").alias("v")),
-    )).alias("_m")).select(*SCOPE_KEYS, "id", "_m.type", "_m.v")
+    )).alias("_m")).select(*SCOPE_KEYS, "id", "_m.type", "_m.v").checkpoint()
     keys = SCOPE_KEYS + ["type"]
-    g = long.groupBy(*keys).agg(
+    ps = [q1 / 100.0, 0.5, q3 / 100.0]
+    stats = percentile_targets(long, keys, "v", ps, extra=[
         F.count("id").alias("cnt_id"), F.sum("v").alias("total"), F.avg("v").alias("avg"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    pct = exact_percentiles(long.filter(F.col("v").isNotNull()), keys, "v", [q1 / 100.0, 0.5, q3 / 100.0])
-    return g.join(pct, keys, "left").select(
+        F.min("v").alias("min"), F.max("v").alias("max")])
+    pct = exact_percentiles(long.filter(F.col("v").isNotNull()), keys, "v", ps, stats=stats)
+    return stats.join(pct, keys, "left").select(
         *SCOPE_KEYS, "type", "cnt_id", "total", "avg", "min",
         F.col("_p")[0].alias("q1"), F.col("_p")[1].alias("median"), F.col("_p")[2].alias("q3"), "max")
 
