@@ -413,3 +413,48 @@ def test_search_to_purchase(spark, scale):
         t[1] += hit
     expected = [tuple(normalize(x) for x in (kw, n, c, c / n)) for kw, (n, c) in totals.items()]
     assert rows_of(analytics.search_to_purchase(spark, d)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_latest_user_profile(spark, scale):
+    best = {}
+    for d in deliveries(scale):
+        obj = parsed(d["payload"])
+        if obj is None or d["user_ref"] is None:
+            continue
+        prof = profile(obj)
+        if all(v is None for v in prof):
+            continue
+        created = created_time(d["create_at"])
+        key = (created is not None, created or datetime.datetime.min, d["sub_id"])
+        if d["user_ref"] not in best or key > best[d["user_ref"]][0]:
+            best[d["user_ref"]] = (key, (d["user_ref"], d["sub_id"]) + prof)
+    df = convert.latest_user_profile(spark, tables_dir(scale))
+    assert rows_of(df) == sorted((v[1] for v in best.values()), key=repr)
+
+
+KNOWN = {"UserInfo", "OpenMarket", "KeywordEngine", "MedicalRecord", "MedicalCheckup", "FPStock",
+         "FPStockAccount", "FPBank", "FPBankAccount", "FPCard", "FPCardAccount", "FPInsurance",
+         "FPInsuranceContract", "FPInsuranceCarContract"}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_unidentified(spark, scale):
+    expected = []
+    for d in deliveries(scale):
+        obj = parsed(d["payload"])
+        if obj is None:
+            continue
+        groups = list_groups(obj)
+        kept = [[r for r in g if scheme(r) not in KNOWN] for g in groups if isinstance(g, list)]
+        kept = [g for g in kept if g]
+        if len(groups) == 1 and isinstance(groups[0], list) and any(scheme(r) == "UserInfo" for r in groups[0]):
+            kept = [[]] + kept
+        if kept:
+            canon = tuple(tuple(json.dumps(r, sort_keys=True) for r in g) for g in kept)
+            expected.append((d["sub_id"], d["user_ref"], d["create_at"], canon, sum(len(g) for g in kept)))
+    got = []
+    for r in analytics.quarantine_unidentified(spark, tables_dir(scale)).collect():
+        canon = tuple(tuple(json.dumps(json.loads(x), sort_keys=True) for x in g) for g in r["groups"])
+        got.append((r["sub_id"], r["id"], r["create_at"], canon, r["n_records"]))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
