@@ -18,7 +18,7 @@ from mydex.operators import domains as D
 from mydex.operators.domains import MARKET, MARKET_DETAIL, MARKET_ORDER, SEARCH, SEARCH_KEYWORD
 from mydex.plans import analytics, convert
 
-from conftest import normalize, rows_of, tables_dir
+from support import normalize, rows_of, tables_dir
 
 SCALES = ["odd", "sf0.001"]
 

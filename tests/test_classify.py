@@ -8,7 +8,7 @@ from mydex.operators.shopping import classify_with_rule
 from mydex.plans.shopping import stages_of
 from mydex.sources import tables
 
-from conftest import rows_of, tables_dir
+from support import rows_of, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])

@@ -14,7 +14,7 @@ import pytest
 
 from mydex.plans import analytics, convert, linking, shopping
 
-from conftest import normalize, rows_of, tables_dir
+from support import normalize, rows_of, tables_dir
 
 SCALES = ["odd", "sf0.001"]
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")

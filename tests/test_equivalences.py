@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mydex.plans import analytics, convert, exports, learning, shopping, streams
 from mydex.sources import tables
 
-from conftest import rows_of, tables_dir
+from support import rows_of, tables_dir
 
 SCALES = ["odd", "sf0.001"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mydex.operators.learning import next_month_spend
 from mydex.plans import learning, shopping
 
-from conftest import tables_dir
+from support import tables_dir
 
 
 def test_category_predictions_cover_unlabelled_names(spark):

@@ -9,7 +9,7 @@ import pytest
 
 from mydex.plans import report
 
-from conftest import tables_dir
+from support import tables_dir
 
 
 def qty(x, unit):
