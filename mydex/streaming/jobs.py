@@ -27,7 +27,7 @@ from mydex.functions.columns import parse_created
 from mydex.operators import analytics, domains, envelopes, incremental, shopping
 from mydex.plans.convert import envelope_records
 from mydex.sources import exports as sink
-from mydex.sources.versions import path_exists, write_version
+from mydex.sources.versions import path_exists, read_versions, write_version
 
 SUBMISSION_SCHEMA = T.StructType([
     T.StructField("sub_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -112,22 +112,28 @@ def _day(c) -> F.Column:
 
 def daily_created_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 pattern: str | None = None) -> DataFrame:
-    """Distinct envelopes, users and valid envelopes per UTC creation day."""
-    def rebuild(d):
-        return (d.withColumn("day", _day(F.col("create_at")))
-                .groupBy("day").agg(F.count(F.lit(1)).alias("submissions"),
-                                    F.count_distinct("user_ref").alias("users"),
-                                    F.count_if(envelopes.is_valid_payload(F.col("payload"))).alias("valid"))
-                .withColumn("_day_key", F.coalesce(F.col("day").cast("string"), F.lit("none"))))
+    """Distinct envelopes, users and valid envelopes per UTC creation day.
 
+    Each micro-batch stores one narrow row per new delivery (day, sub_id,
+    user, valid) and recounts only the days it touched, from the stored rows
+    of those days; late envelopes simply touch an old day again.
+    """
     store = f"{out}/deliveries"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_day_key", F.coalesce(_day(F.col("create_at")).cast("string"), F.lit("none")))
-        write_version(spark, batch, store, batch_id)
-        touched = batch.select("_day_key").distinct()
-        scope = spark.read.parquet(store).drop("batch_id").join(touched, "_day_key", "left_semi")
-        write_version(spark, rebuild(scope), f"{out}/current", batch_id)
+        day = _day(F.col("create_at"))
+        facts = batch.select(F.coalesce(day.cast("string"), F.lit("none")).alias("_day_key"),
+                             day.alias("day"), "sub_id", "user_ref",
+                             envelopes.is_valid_payload(F.col("payload")).alias("valid"))
+        write_version(spark, facts, store, batch_id)
+        stored = read_versions(spark, store, batch_id)
+        touched = stored.filter(F.col("batch_id") == batch_id).select("_day_key").distinct()
+        counts = (stored.join(touched, "_day_key", "left_semi")
+                  .groupBy("_day_key", "day")
+                  .agg(F.count(F.lit(1)).alias("submissions"),
+                       F.count_distinct("user_ref").alias("users"),
+                       F.count_if("valid").alias("valid")))
+        write_version(spark, counts, f"{out}/current", batch_id)
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
                         .option("checkpointLocation", checkpoint))
