@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mydex import labels
-from mydex.functions.columns import (category_levels, is_cancel_status, month_of,
+from mydex.functions.columns import (category_levels, month_of,
                                      normalize_status, null_safe_join, scheme_of, year_of)
 from mydex.sources.lookups import checked_broadcast
 
