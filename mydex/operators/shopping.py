@@ -117,8 +117,8 @@ def dedup_uncategorized(lines: DataFrame) -> DataFrame:
     is a whole-group window: one shuffle and no second read of the lines.
     """
     w = _whole(["proposal", "id", "name_market", "date", "order_number", "name", "option"])
-    marked = (lines.withColumn("_n_cat", F.count("category1").over(w))
-              .withColumn("_first", F.min(F.struct("sub_id", "pos")).over(w)))
+    marked = lines.withColumns({"_n_cat": F.count("category1").over(w),
+                                "_first": F.min(F.struct("sub_id", "pos")).over(w)})
     keep = F.col("category1").isNotNull() | (
         (F.col("_n_cat") == 0) & (F.struct("sub_id", "pos") == F.col("_first")))
     return marked.filter(keep).select(*lines.columns)
@@ -221,9 +221,8 @@ def drop_status_conflicts(lines: DataFrame) -> DataFrame:
     """
     complete = F.col("id").isNotNull() & F.col("order_number").isNotNull() & F.col("name").isNotNull()
     w = _whole(["proposal", "id", "order_number", "o_payment", "name", "option"])
-    marked = (lines.filter(complete)
-              .withColumn("_lo", F.min("status").over(w))
-              .withColumn("_hi", F.max("status").over(w)))
+    marked = lines.filter(complete).withColumns({"_lo": F.min("status").over(w),
+                                                 "_hi": F.max("status").over(w)})
     return (marked.filter(F.col("_lo").isNotNull() & (F.col("_lo") == F.col("_hi")))
             .select(*lines.columns))
 
@@ -328,11 +327,10 @@ def classify_with_rule(lines: DataFrame, rules: DataFrame,
         hits = first_rule_by_join(names, rules).withColumnRenamed("name", "_hit_name")
         out = (marked.join(hits, todo & (F.col("name") == F.col("_hit_name")), "left")
                .drop("_hit_name"))
-    for c in CATEGORIES:
-        out = out.withColumn(c, F.when(todo, F.when(F.col("_hit").isNotNull(), F.col(f"_hit.{c}"))
-                                       .otherwise(F.lit(u))).otherwise(F.col(c)))
-    out = out.withColumn("_rule_pos", F.when(todo, F.col("_hit.rule_pos")))
-    return out.select(*lines.columns, "_rule_pos")
+    levels = {c: F.when(todo, F.when(F.col("_hit").isNotNull(), F.col(f"_hit.{c}"))
+                        .otherwise(F.lit(u))).otherwise(F.col(c)) for c in CATEGORIES}
+    return out.select(*[levels.get(c, F.col(c)).alias(c) for c in lines.columns],
+                      F.when(todo, F.col("_hit.rule_pos")).alias("_rule_pos"))
 
 
 def classify_by_keyword(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -349,9 +347,8 @@ def drop_cancelled_lines(lines: DataFrame) -> DataFrame:
 
 def with_cost(lines: DataFrame) -> DataFrame:
     """Add year and month (characters of the date) and cost = price × qty."""
-    return (lines.withColumn("year", year_of("date"))
-            .withColumn("month", month_of("date"))
-            .withColumn("cost", F.col("price") * F.col("qty")))
+    return lines.withColumns({"year": year_of("date"), "month": month_of("date"),
+                              "cost": F.col("price") * F.col("qty")})
 
 
 def cleaning_stages(lines: DataFrame, rules: DataFrame, aliases: DataFrame,
