@@ -142,10 +142,13 @@ def analyze_marts(spark: SparkSession, out_dir: str, proposal: str, month: str,
                   cate2: str, variables: DataFrame, fmt: str = "parquet") -> DataFrame:
     """The rendered three-section report of one request over stored marts.
 
-    The request is one row; the month filter reaches the scan of the
-    month-partitioned tables.
+    The request is one row; its zero-padded month filters both tables, so
+    only that month's partitions of the stored tables are read.
     """
     items, orders = read_marts(spark, out_dir, proposal, fmt)
+    padded = month.rjust(2, "0")[:2]
+    items = items.filter(F.col("month") == padded)
+    orders = orders.filter(F.col("month") == padded)
     request = spark.createDataFrame([(0, proposal, month, cate1, cate2)],
                                     "request_id bigint, proposal string, month string, "
                                     "cate1 string, cate2 string")
