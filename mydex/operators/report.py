@@ -63,16 +63,19 @@ def buyer_spend(items: DataFrame, orders: DataFrame, requests: DataFrame) -> Dat
     return cate0.unionByName(deeper)
 
 
-def funnel(spend: DataFrame) -> DataFrame:
+def funnel(spend: DataFrame, per_year: bool = False) -> DataFrame:
     """Buyers, money and items per scope with ratios to the previous scope row.
 
     Rows of a request are ordered by (year, month, cate, label); a ratio is
     value / previous value × 100, null for the first row or a zero previous.
+    By default a year's first row is compared with the previous year's last
+    row; ``per_year`` starts the comparison afresh in each year.
     """
     g = (spend.groupBy(*SCOPE_KEYS)
          .agg(F.count("id").alias("buyers"), F.sum("money").alias("money"),
               F.sum("item").alias("item")))
-    w = Window.partitionBy("request_id").orderBy("year", "month", "cate", "label")
+    parts = ["request_id", "year"] if per_year else ["request_id"]
+    w = Window.partitionBy(*parts).orderBy("year", "month", "cate", "label")
 
     def ratio(c):
         prev = F.lag(c).over(w)
@@ -170,11 +173,12 @@ def distribution(spend: DataFrame, q1: float = 25.0, q3: float = 75.0) -> DataFr
         F.col("_p")[0].alias("q1"), F.col("_p")[1].alias("median"), F.col("_p")[2].alias("q3"), "max")
 
 
-def breakdown(items: DataFrame, requests: DataFrame) -> DataFrame:
+def breakdown(items: DataFrame, requests: DataFrame, per_year: bool = False) -> DataFrame:
     """Money and item shares per scope by category, by market and in total.
 
     A share is the group's value / the largest value of the same request and
-    cate (across years) × 100; a zero largest gives null.
+    cate × 100 (across years, or within the year with ``per_year``); a zero
+    largest gives null.
     """
     s = scoped_items(items, requests)
     by_cat = F.when(F.col("cate") == "cate0", F.col("category1")).otherwise(F.col("category4"))
@@ -188,7 +192,7 @@ def breakdown(items: DataFrame, requests: DataFrame) -> DataFrame:
     agg = (tagged.groupBy("request_id", "year", "month", F.col("_g.g").alias("cate"),
                           F.col("_g.word").alias("word"))
            .agg(F.sum("cost").alias("money"), F.count(F.lit(1)).alias("item")))
-    w = Window.partitionBy("request_id", "cate")
+    w = Window.partitionBy("request_id", "cate", *(["year"] if per_year else []))
 
     def share(c):
         top = F.max(c).over(w)

@@ -6,8 +6,12 @@ import json
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from mydex.operators import report as R
 from mydex.plans import report
+from mydex.plans.report import _inputs
 
 from support import tables_dir
 
@@ -58,3 +62,16 @@ def test_report_sections(spark, scale):
         for name, want in [("shopping_section1", s1), ("shopping_section2", s2), ("shopping_section3", s3)]:
             got = sorted((tuple(x.values()) for x in doc[name]), key=repr)
             assert got == sorted(want.get(rid, []), key=repr)
+
+
+def test_per_year_ratios_and_shares(spark):
+    d = tables_dir("sf0.01")
+    items, orders, requests = _inputs(spark, d)
+    spend = R.buyer_spend(items, orders, requests)
+    f = R.funnel(spend, per_year=True)
+    first = Window.partitionBy("request_id", "year").orderBy("month", "cate", "label")
+    firsts = f.withColumn("_r", F.row_number().over(first)).filter("_r = 1")
+    assert firsts.filter(F.col("per_id").isNotNull()).count() == 0
+    b = R.breakdown(items, requests, per_year=True)
+    top = b.groupBy("request_id", "cate", "year").agg(F.max("share_money").alias("m"))
+    assert top.filter(F.col("m").isNotNull() & (F.abs(F.col("m") - 100) > 1e-9)).count() == 0
