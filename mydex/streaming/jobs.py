@@ -71,7 +71,7 @@ def dedup_deliveries(spark: SparkSession, source: str, out: str, checkpoint: str
     s = submission_stream(spark, source, pattern).select("sub_id", "file_name", "user_ref", "create_at", "received_at")
     run_until_caught_up(s.writeStream.format("parquet").option("path", out)
                         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.parquet(out)
+    return spark.read.schema(s.schema).parquet(out)
 
 
 def _incremental_marts(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -84,6 +84,13 @@ def _incremental_marts(spark: SparkSession, source: str, state: str, checkpoint:
                         .option("checkpointLocation", checkpoint))
 
 
+def _no_kept_lines(spark: SparkSession, rules: DataFrame, aliases: DataFrame) -> DataFrame:
+    """An empty kept-lines table (before any delivery has arrived)."""
+    empty = spark.createDataFrame([], SUBMISSION_SCHEMA)
+    return shopping.cleaning_stages(shopping.shopping_lines(envelopes.valid_envelopes(empty)),
+                                    rules, aliases)["kept_lines"]
+
+
 def preprocess_shopping_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                rules: DataFrame, aliases: DataFrame, pattern: str | None = None) -> DataFrame:
     """The item table kept current as submissions arrive.
@@ -92,7 +99,8 @@ def preprocess_shopping_stream(spark: SparkSession, source: str, out: str, check
     whose leaf repair it changes); see ``operators.incremental``.
     """
     _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern)
-    return shopping.item_table(incremental.kept_lines(spark, out))
+    kept = incremental.kept_lines(spark, out)
+    return shopping.item_table(kept if kept is not None else _no_kept_lines(spark, rules, aliases))
 
 
 def monthly_spend_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -103,7 +111,10 @@ def monthly_spend_stream(spark: SparkSession, source: str, out: str, checkpoint:
     restated, so consumers see updates as totals change.
     """
     _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern)
-    return incremental.month_totals(spark, out)
+    totals = incremental.month_totals(spark, out)
+    if totals is None:
+        return incremental.month_rows_of(_no_kept_lines(spark, rules, aliases))
+    return totals
 
 
 def _day(c) -> F.Column:

@@ -9,6 +9,10 @@ last one twice); both must equal a full rebuild.
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +132,41 @@ def test_incremental_batches_equal_rebuild(spark, scale):
     cols = ["proposal", "id", "year", "month", "cnt_order", "cnt_item", "sum_cost", "o_payment"]
     month_rows = shopping.shopping_order_table(spark, d).filter(F.col("name_market") == "월합계")
     assert rows_of(incremental.month_totals(spark, state)) == rows_of(month_rows, cols)
+
+
+def test_streams_resume_after_stop_with_new_files(spark, tmp_path):
+    """Half of the deliveries land, the streams run and stop; the rest (with
+    redeliveries) land and the same streams resume from their checkpoints."""
+    from mydex.streaming import jobs
+    d = tables_dir("odd")
+    subs = tables.read_submissions(spark, d)
+    micros = F.unix_micros("received_at")
+    cut = subs.agg(F.percentile_approx(micros, 0.5, 1000)).first()[0]
+    landing = str(tmp_path / "landing")
+    rules, aliases = tables.read_keyword_rules(spark, d), tables.read_market_aliases(spark, d)
+    state = {name: (str(tmp_path / name / "out"), str(tmp_path / name / "ckpt"))
+             for name in ["items", "dedup"]}
+
+    def run():
+        items = jobs.preprocess_shopping_stream(spark, landing, *state["items"], rules, aliases)
+        dedup = jobs.dedup_deliveries(spark, landing, *state["dedup"])
+        return items, dedup
+
+    os.makedirs(landing)
+
+    def land(df, name):
+        stage = str(tmp_path / f"stage-{name}")
+        df.write.parquet(stage)
+        for i, f in enumerate(sorted(glob.glob(f"{stage}/*.parquet"))):
+            shutil.copy(f, f"{landing}/{name}-{i}.parquet")
+
+    empty_items, _ = run()
+    assert empty_items.count() == 0
+    land(subs.filter(micros <= cut), "a")
+    run()
+    land(subs.filter(micros > cut), "b")
+    land(subs.filter(micros <= cut).limit(5), "c")  # redelivered rows
+    items, dedup = run()
+    assert rows_of(items) == rows_of(shopping.preprocess_shopping(spark, d))
+    cols = ["sub_id", "file_name", "user_ref", "create_at", "received_at"]
+    assert rows_of(dedup) == rows_of(tables.read_deliveries(spark, d), cols)
