@@ -75,10 +75,11 @@ def dedup_deliveries(spark: SparkSession, source: str, out: str, checkpoint: str
 
 
 def _incremental_marts(spark: SparkSession, source: str, state: str, checkpoint: str,
-                       rules: DataFrame, aliases: DataFrame, pattern: str | None = None) -> None:
+                       rules: DataFrame, aliases: DataFrame, pattern: str | None = None,
+                       months: bool = True) -> None:
     """Fold every micro-batch of new deliveries into the incremental mart state."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        incremental.apply_batch(spark, state, batch_id, batch, rules, aliases)
+        incremental.apply_batch(spark, state, batch_id, batch, rules, aliases, months)
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
                         .option("checkpointLocation", checkpoint))
@@ -98,7 +99,7 @@ def preprocess_shopping_stream(spark: SparkSession, source: str, out: str, check
     Each micro-batch restates only the order scopes it touches (and those
     whose leaf repair it changes); see ``operators.incremental``.
     """
-    _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern)
+    _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern, months=False)
     kept = incremental.kept_lines(spark, out)
     return shopping.item_table(kept if kept is not None else _no_kept_lines(spark, rules, aliases))
 
