@@ -1,11 +1,8 @@
 """Connected components of users linked by shared market orders.
 
-The graph is kept bipartite (users — orders) instead of materialising
-user-user edges, so an order seen under many ids adds one edge per id rather
-than all pairs.  Min-label propagation alternates two aggregations: each
-order takes the least label of its users, each user the least label of its
-orders.  Labels are checkpointed every round to keep the plan short and to
-survive executor loss; the loop stops when no label changes.
+An order seen under many ids links each of them to the least id of that order,
+one edge per id rather than all pairs; the components of those edges are the
+components of the full graph.
 """
 
 from __future__ import annotations
@@ -13,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mydex.session import checkpoint_dir
+from mydex.operators.components import connected_components
 
 
 def user_order_edges(lines: DataFrame) -> DataFrame:
@@ -23,30 +20,16 @@ def user_order_edges(lines: DataFrame) -> DataFrame:
             .select(F.col("id").alias("user_ref"), "name_market", "order_number").distinct())
 
 
-def connected_users(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(user_ref, group_id) with group_id the least id of the user's component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("user_ref").distinct().withColumn("label", F.col("user_ref")).checkpoint()
-    for _ in range(max_rounds):
-        order_label = (edges.join(labels, "user_ref")
-                       .groupBy("name_market", "order_number").agg(F.min("label").alias("olabel")))
-        new = (edges.join(order_label, ["name_market", "order_number"])
-               .groupBy("user_ref").agg(F.min("olabel").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "user_ref")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "group_id")
+def connected_users(edges: DataFrame) -> DataFrame:
+    """(user_ref, group_id) of every id that shares an order; group_id is the component's least id."""
+    order = ["name_market", "order_number"]
+    least = edges.groupBy(*order).agg(F.min("user_ref").alias("b"))
+    links = edges.join(least, order).select(F.col("user_ref").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("user_ref"), F.col("root").alias("group_id"))
 
 
 def linked_user_groups(lines: DataFrame) -> DataFrame:
     """Ids in components of two or more ids, with the component's least id and size."""
     comp = connected_users(user_order_edges(lines))
     sizes = comp.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
-    return (comp.join(sizes, "group_id").filter(F.col("size") >= 2)
-            .select("user_ref", "group_id", "size"))
+    return comp.join(sizes, "group_id").select("user_ref", "group_id", "size")
