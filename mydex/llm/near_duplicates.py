@@ -7,7 +7,7 @@ sets meet in inverted lists: ordered rarest first, two similar sets share one
 of their first few shingles, and only those are indexed.  Where the lists of
 small sets would be the cheaper way for them too, the boundary moves down.
 
-Documents that meet form candidate groups, found as connected components.
+Documents that meet often enough form candidate groups, found as connected components.
 Only documents of such groups have their texts read again, and each group
 counts the exact overlaps of all its members by scanning inverted lists of
 their whole sets, in blocks of bounded size.  Only the links that hold a
@@ -76,13 +76,14 @@ def frequency_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
 
 def shingle_features(documents: DataFrame, levels: np.ndarray, words: int = WORDS,
                      percent: int = PERCENT) -> DataFrame:
-    """Per document: set size, a 128-bit signature of the set, the shingles to index, small sets whole."""
+    """Per document: set size, how many of its shingles are of level 0, a 128-bit signature, the
+    shingles to index, and small sets whole."""
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = shared.value
         for batch in batches:
-            n, one, two, index, small = [], [], [], [], []
+            n, usual, one, two, index, small = [], [], [], [], [], []
             for s in _sets(batch.column(1), words):
                 size = len(s)
                 n.append(size)
@@ -90,16 +91,17 @@ def shingle_features(documents: DataFrame, levels: np.ndarray, words: int = WORD
                 two.append(mix(s).sum(dtype=np.uint64))
                 kept = size - (percent * size + 99) // 100 + 1 if size else 0
                 level = levels[s & np.uint64(SKETCH_CELLS - 1)]
+                usual.append(int((level == 0).sum()))
                 index.append((s[np.argsort(level, kind="stable")] if level.any() else s)[:kept].view(np.int64))
                 small.append(s.view(np.int64) if size <= SMALL_SET else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(usual, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
                  pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(index, pa.list_(pa.int64())),
                  pa.array(small, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "sig_a", "sig_b", "indexed", "small"])
+                ["doc_id", "n_shingles", "n_usual", "sig_a", "sig_b", "indexed", "small"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        features, "doc_id long, n_shingles long, sig_a long, sig_b long, indexed array<long>, small array<long>")
+        features, "doc_id long, n_shingles long, n_usual long, sig_a long, sig_b long, indexed array<long>, small array<long>")
 
 
 def subset_sizes(n: int, percent: int = PERCENT) -> list[int]:
@@ -143,14 +145,39 @@ def _subset_keys(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("doc_id", "small").mapInArrow(keys, "doc_id long, key long")
 
 
-def candidate_links(sets: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
-    """Edges that connect all documents with a subset or an indexed shingle in common."""
+def shared_keys(sets: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, key) for every subset and indexed shingle that two or more documents have."""
     large = sets.filter(F.col("n_shingles") * 100 >= percent * (boundary + 1))
     keys = (large.select("doc_id", F.explode("indexed").alias("key"))
             .unionByName(_subset_keys(sets.filter(F.col("n_shingles") <= boundary), percent)))
     same_key = Window.partitionBy("key").orderBy("doc_id")
-    return (keys.select(F.col("doc_id").alias("a"), F.first("doc_id").over(same_key).alias("b"))
-            .filter("a <> b").distinct())
+    return (keys.select("doc_id", "key", F.lag("doc_id").over(same_key).alias("before"),
+                        F.lead("doc_id").over(same_key).alias("after"))
+            .filter("before is not null or after is not null").select("doc_id", "key"))
+
+
+def plausible_documents(sets: DataFrame, keys: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
+    """doc_id of the documents that share enough of their index to be similar to any other.
+
+    The indexed shingles of usual frequency are those of the lowest hashes, a
+    random sample of the set.  A document that is similar to another lacks at
+    most ``100 - percent`` of its shingles there, so its sample shares its
+    part of the rest.  The bound lies six standard deviations below that;
+    documents that only quote a common passage fall short of it.
+    """
+    index = F.size("indexed")
+    least = (index * (1 - F.col("n_shingles") * (100 - percent) / 100 / F.col("n_usual"))
+             - 3 * F.sqrt(index))
+    least = F.when((F.col("n_shingles") <= boundary) | (F.col("n_usual") < index), F.lit(1)).otherwise(least)
+    shared = keys.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
+    return (sets.select("doc_id", least.alias("least")).join(shared, "doc_id")
+            .filter("shared >= least").select("doc_id"))
+
+
+def candidate_links(keys: DataFrame) -> DataFrame:
+    """Edges that connect all documents with a key in common."""
+    least = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
+    return keys.join(least, "key").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -247,9 +274,13 @@ def near_duplicate_components(documents: DataFrame, words: int = WORDS, percent:
      .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
 
-    sets = features.select("doc_id", "n_shingles", "indexed", "small").join(
+    sets = features.select("doc_id", "n_shingles", "n_usual", "indexed", "small").join(
         classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = connected_components(candidate_links(sets, small_set_boundary(sets, percent), percent))
+    boundary = small_set_boundary(sets, percent)
+    shared_keys(sets, boundary, percent).write.parquet(f"{path}/keys")
+    keys = spark.read.parquet(f"{path}/keys")
+    keys = keys.join(plausible_documents(sets.drop("small"), keys, boundary, percent), "doc_id", "left_semi")
+    groups = connected_components(candidate_links(keys))
     members = groups.withColumnRenamed("node", "doc_id").join(
         classes.select(F.col("first").alias("doc_id"), "n_shingles", "copies"), "doc_id")
     verified_links(documents, members, words, percent).write.parquet(f"{path}/links")
