@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mydex.llm.tokenize import default_tokenizer, slices, word_ids
+from mydex.llm.tokenize import default_tokenizer, text_slices, word_ids
 from mydex.session import scratch_path
 
 SEQUENCE = 2048
@@ -51,9 +51,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
         for batch in batches:
-            docs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for low, high in slices(texts):
-                ids, bounds = words.encode(texts[low:high])
+            docs = batch.column(0).to_pylist()
+            for low, high, texts in text_slices(batch.column(1)):
+                ids, bounds = words.encode(texts)
                 ids = ids.astype("<u4")
                 rows = [(doc, at - a, min(sequence, b - at), zlib.crc32(ids[at:min(at + sequence, b)]), b - a)
                         for doc, a, b in zip(docs[low:high], bounds[:-1].tolist(), bounds[1:].tolist())

@@ -10,7 +10,7 @@ table, which Spark commits only when a task has succeeded.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mydex.llm.tokenize import default_tokenizer, slices, word_ids
+from mydex.llm.tokenize import default_tokenizer, text_slices, word_ids
 from mydex.session import scratch_path
 
 BLOCK_IDS = 1 << 16
+WHOLE_BYTES = {8: ">u1", 16: ">u2", 32: ">u4"}     # widths that numpy reads directly
 BLOCK_SCHEMA = ("part int, part_start long, bits int, doc_ids array<long>, bounds array<long>, packed binary")
 
 
@@ -32,12 +33,16 @@ def id_bits(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as one run of ``bits``-wide numbers, most significant bit first."""
+    if bits in WHOLE_BYTES:
+        return ids.astype(WHOLE_BYTES[bits]).tobytes()
     wide = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
     return np.packbits(wide[:, 32 - bits:]).tobytes()
 
 
 def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from position ``start``, touching only the bytes that hold them."""
+    if bits in WHOLE_BYTES:
+        return np.frombuffer(packed, WHOLE_BYTES[bits], count, start * bits // 8).astype(np.uint32)
     first = start * bits
     held = np.frombuffer(packed, np.uint8, (first + count * bits + 7) // 8 - first // 8, first // 8)
     narrow = np.unpackbits(held)[first % 8:first % 8 + count * bits].reshape(count, bits)
@@ -57,9 +62,9 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer: str) -> None:
         bits = id_bits(words.tokenizer.get_vocab_size())
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
-            docs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for low, high in slices(texts):
-                ids, bounds = words.encode(texts[low:high])
+            docs = batch.column(0).to_pylist()
+            for low, high, texts in text_slices(batch.column(1)):
+                ids, bounds = words.encode(texts)
                 row = 0
                 while row < high - low:
                     end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_IDS, side="right")) - 1)
@@ -77,41 +82,52 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer: str) -> None:
      .mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path))
 
 
-def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) of every document; ``start`` counts the ids of all documents before it."""
+def map_token_blocks(spark: SparkSession, path: str, function: Callable, schema: str) -> DataFrame:
+    """Unpack every block and apply ``function(doc_ids, start, bounds, ids)``, which returns Arrow columns.
+
+    ``start`` counts the ids of all documents before the block; document ``i``
+    of it has ``ids[bounds[i]:bounds[i + 1]]``.
+    """
     blocks = spark.read.parquet(path)
     parts = blocks.groupBy("part").agg(F.max(F.col("part_start") + F.element_at("bounds", -1)).alias("size"))
     before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                bounds = np.array(row["bounds"])
-                ids = unpack(row["packed"], row["bits"], 0, int(bounds[-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(bounds[:-1] + row["start"]),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))],
-                    ["doc_id", "start", "ids"])
-
-    return (blocks.join(before, "part")
+            for i in range(batch.num_rows):
+                docs, bounds, bits, packed, start = (column[i] for column in batch.columns)
+                bounds = bounds.values.to_numpy()
+                ids = unpack(packed.as_buffer(), bits.as_py(), 0, int(bounds[-1]))
+                yield pa.RecordBatch.from_arrays(function(docs.values, start.as_py(), bounds, ids), names)
+
+    names = [field.split()[0] for field in schema.split(", ")]
+    # One row for each task that wrote blocks: small enough to send whatever the corpus.
+    return (blocks.join(F.broadcast(before), "part")
             .select("doc_ids", "bounds", "bits", "packed", (F.col("before") + F.col("part_start")).alias("start"))
-            .mapInArrow(decode, "doc_id long, start long, ids array<int>"))
+            .mapInArrow(decode, schema))
+
 
+def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, ids) of every document."""
+    def lists(docs, start, bounds, ids):
+        return [docs, pa.array(bounds[:-1] + start),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))]
+
+    return map_token_blocks(spark, path, lists, "doc_id long, start long, ids array<int>")
 
-def token_digests(read: DataFrame) -> DataFrame:
+
+def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, number of ids and the CRC-32 of the ids as little-endian 32-bit integers."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy().astype("<u4").tobytes() for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([zlib.crc32(x) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+    def digest(docs, start, bounds, ids):
+        ids = ids.astype("<u4")
+        return [docs, pa.array(bounds[:-1] + start), pa.array(np.diff(bounds)),
+                pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())]
 
-    return read.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_token_blocks(spark, path, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``documents`` as packed token ids, read them back and return each document's digest."""
     path = scratch_path(spark, "token-blocks")
     write_token_blocks(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, default_tokenizer())
-    return token_digests(read_token_blocks(spark, path))
+    return token_digests(spark, path)

@@ -8,15 +8,23 @@ for the word-based file that the jobs use by default.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-MAX_WORDS = 400_000          # words a worker remembers before it starts anew
-SLICE_CHARS = 2_000_000
+MAX_WORDS = 500_000          # words a worker remembers before it starts anew
+WORD_END = "</w>"
+# A full stop or comma between a letter or digit and a blank: a token of its own in any case, so it is split off first.
+CLOSING_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n]|\Z)")
+SLICE_BYTES = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -30,31 +38,64 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.waiting: list[str] = []
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+        self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
         self.waiting.append(word)
         return number
 
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each word, all ids).
+
+        A word of letters only ends where an id carries the word-end mark, so
+        many of them are encoded as one text, which is several times faster.
+        """
+        if self.ends_word.any() and all(map(str.isalpha, words)):
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            length = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            if len(length) == len(words):
+                return length, ids
+        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([len(ids) for ids in new], np.int64), np.array([i for ids in new for i in ids], np.uint32)
+
+    def _learn(self) -> None:
+        """Encode the waiting words and store their ids where their numbers point."""
+        plain = [w for w in self.waiting if w.isalpha()]
+        other = [w for w in self.waiting if not w.isalpha()]
+        for words in (plain, other):
+            for i in range(0, len(words), 500):
+                length, ids = self._encode_new(words[i:i + 500])
+                number = np.array([self[w] for w in words[i:i + 500]])
+                if number.max() >= len(self.starts):
+                    grown = max(2 * len(self.starts), len(self))
+                    self.starts, self.lengths = (np.resize(x, grown) for x in (self.starts, self.lengths))
+                self.starts[number] = self.used + np.cumsum(length) - length
+                self.lengths[number] = length
+                if self.used + len(ids) > len(self.ids):
+                    self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
+                self.ids[self.used:self.used + len(ids)] = ids
+                self.used += len(ids)
+        self.waiting = []
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``, the end id last; null is empty."""
         if len(self) > MAX_WORDS:
             self.forget()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        numbers = np.fromiter((self[w] for text in words for w in text), np.int64)
+        words = [CLOSING_MARK.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
         if self.waiting:
-            new = [e.ids for e in self.tokenizer.encode_batch(self.waiting, add_special_tokens=False)]
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in new])])
-            self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.uint32)])
-            self.waiting = []
-        length = (self.starts[1:] - self.starts[:-1])[numbers]
+            self._learn()
+        length = self.lengths[numbers]
         after = np.concatenate([[0], np.cumsum(length)])
         found = self.ids[np.repeat(self.starts[numbers] - after[:-1], length) + np.arange(after[-1])]
         bounds = after[np.concatenate([[0], np.cumsum([len(w) for w in words])])]
@@ -68,12 +109,11 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def slices(texts: list[str | None]) -> list[tuple[int, int]]:
-    """Row ranges of about two million characters of whole texts; a longer text is a range of its own."""
-    out, start, size = [], 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > SLICE_CHARS:
-            out.append((start, i))
-            start, size = i, 0
-        size += len(text or "") + 1
-    return out + [(start, len(texts))] if len(texts) > start else out
+def text_slices(column: pa.Array) -> Iterator[tuple[int, int, list[str | None]]]:
+    """(first row, end row, texts) of about a megabyte of whole texts each; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    row, before = 0, 0
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        yield row, end, column.slice(row, end - row).to_pylist()
+        row, before = end, ends[end - 1]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from mydex.llm.tokenize import MAX_WORDS, slices
+from mydex.llm.tokenize import MAX_WORDS, text_slices
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
@@ -99,11 +99,11 @@ def piece_counts(documents: DataFrame, vocabulary: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(vocabulary)
         for batch in batches:
-            texts, words, pieces = batch.column(1).to_pylist(), [], []
-            for low, high in slices(texts):
+            words, pieces = [], []
+            for _, _, texts in text_slices(batch.column(1)):
                 if len(counter) > MAX_WORDS:
                     counter.clear()
-                for text in texts[low:high]:
+                for text in texts:
                     own = (text or "").split()
                     words.append(len(own))
                     pieces.append(sum(map(counter.__getitem__, own)))

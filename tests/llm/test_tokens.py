@@ -37,12 +37,13 @@ def test_packed_ids_round_trip_from_any_position(bits):
 def test_token_files_hold_every_id_in_order(spark, odd_documents, encoded, tmp_path):
     path = f"file://{tmp_path}/tokens"
     token_files.write_token_blocks(odd_documents, path, default_tokenizer())
-    got = sorted(tuple(r) for r in token_files.token_digests(token_files.read_token_blocks(spark, path)).collect())
+    got = sorted(tuple(r) for r in token_files.token_digests(spark, path).collect())
     start, want = 0, []
     for doc, ids in sorted(encoded.items()):
         want.append((doc, start, len(ids), crc(ids)))
         start += len(ids)
     assert got == want
+    assert {r.doc_id: r.ids for r in token_files.read_token_blocks(spark, path).collect()} == encoded
 
 
 def test_every_id_is_packed_once(odd_documents, encoded):
