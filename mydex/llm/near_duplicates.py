@@ -35,7 +35,8 @@ WORDS = 5
 PERCENT = 80
 SKETCH_CELLS = 1 << 20       # counters of shingle frequency; 1 MB is sent to the tasks
 SMALL_SET = 12               # larger sets have too many subsets to be worth counting
-BLOCK_SHINGLES = 1_000_000   # shingles of one side of a block comparison
+BLOCK_SHINGLES = 1_000_000   # shingles of one side of a block comparison,
+BLOCK_DOCUMENTS = 3000       # and documents, on average
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -218,9 +219,9 @@ def _link_block(sides: np.ndarray, ids: np.ndarray, copies: np.ndarray, sets: li
     np.fill_diagonal(linked, False)
     if (sides != sides[0]).any():
         linked &= sides[:, None] != sides[None, :]
-    root = np.arange(len(ids))
+    root = np.arange(len(ids), dtype=np.int32)
     while True:
-        low = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(axis=1))
+        low = np.minimum(root, np.where(linked, root[None, :], np.int32(len(ids))).min(axis=1))
         low = low[low]
         if (low == root).all():
             return ids[root], linked @ copies
@@ -231,11 +232,12 @@ def verified_links(documents: DataFrame, members: DataFrame, words: int = WORDS,
                    percent: int = PERCENT) -> DataFrame:
     """(doc_id, root, n_links) of every block comparison of the candidate groups.
 
-    A group with more than a million shingles is dealt over several blocks by
+    A group too large for one task is dealt over several blocks by
     a hash of doc_id, and every two blocks are compared in a task of their own.
     """
     size = members.groupBy("root").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS))
+        .cast("int").alias("blocks"))
     dealt = members.join(size, "root").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     pairs = dealt.select("doc_id", "root", "copies", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
     texts = documents.select("doc_id", "text").join(pairs, "doc_id").select(

@@ -1,7 +1,7 @@
 """Words and their 64-bit hashes for whole Arrow columns of text, in numpy.
 
-Texts are handled as their UTF-8 bytes.  A batch is cut into slices of a few
-megabytes of whole texts (a longer text is a slice of its own), so the working
+Texts are handled as their UTF-8 bytes.  A batch is cut into slices of about a
+megabyte of whole texts (a longer text is a slice of its own), so the working
 arrays stay small while every text is read to its end.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Separators of words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = np.zeros(256, bool)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-MAX_WORDS = 500_000          # words a worker remembers before it starts anew
+MAX_WORDS = 400_000          # words a worker remembers before it starts anew
 WORD_END = "</w>"
 # A full stop or comma between a letter or digit and a blank: a token of its own in any case, so it is split off first.
 CLOSING_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n]|\Z)")
@@ -37,6 +37,7 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -45,22 +46,24 @@ class WordIds(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.waiting: list[str] = []
+        self.letters, self.others = ([], []), ([], [])      # words to encode and their numbers
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
-        self.waiting.append(word)
+        words, numbers = self.letters if word.isalpha() else self.others
+        words.append(word)
+        numbers.append(number)
         return number
 
-    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_new(self, words: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each word, all ids).
 
         A word of letters only ends where an id carries the word-end mark, so
         many of them are encoded as one text, which is several times faster.
         """
-        if self.ends_word.any() and all(map(str.isalpha, words)):
+        if letters:
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
             length = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
             if len(length) == len(words):
@@ -70,12 +73,11 @@ class WordIds(dict):
 
     def _learn(self) -> None:
         """Encode the waiting words and store their ids where their numbers point."""
-        plain = [w for w in self.waiting if w.isalpha()]
-        other = [w for w in self.waiting if not w.isalpha()]
-        for words in (plain, other):
-            for i in range(0, len(words), 500):
-                length, ids = self._encode_new(words[i:i + 500])
-                number = np.array([self[w] for w in words[i:i + 500]])
+        for kind in (self.letters, self.others):
+            letters = kind is self.letters and bool(self.ends_word.any())
+            for i in range(0, len(kind[0]), 1000):
+                length, ids = self._encode_new(kind[0][i:i + 1000], letters)
+                number = np.array(kind[1][i:i + 1000])
                 if number.max() >= len(self.starts):
                     grown = max(2 * len(self.starts), len(self))
                     self.starts, self.lengths = (np.resize(x, grown) for x in (self.starts, self.lengths))
@@ -85,7 +87,7 @@ class WordIds(dict):
                     self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
                 self.ids[self.used:self.used + len(ids)] = ids
                 self.used += len(ids)
-        self.waiting = []
+        self.letters, self.others = ([], []), ([], [])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``, the end id last; null is empty."""
@@ -93,8 +95,7 @@ class WordIds(dict):
             self.forget()
         words = [CLOSING_MARK.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
-        if self.waiting:
-            self._learn()
+        self._learn()
         length = self.lengths[numbers]
         after = np.concatenate([[0], np.cumsum(length)])
         found = self.ids[np.repeat(self.starts[numbers] - after[:-1], length) + np.arange(after[-1])]
