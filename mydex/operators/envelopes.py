@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from mydex.functions.columns import proposal_of, scheme_of, stem_of
 
+# A bare JSON number, after any text without one; strings are skipped as a whole.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 PAYLOAD_SCHEMA = "struct<data: array<string>>"
 
 
@@ -23,8 +26,15 @@ def proposal_of_file(file_name) -> Column:
 
 
 def is_valid_payload(payload: Column) -> Column:
-    """True when the payload is valid JSON whose top level is an object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the payload is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    closed = F.endswith(F.rtrim(F.translate(payload, "\t\n\r", "   ")), F.lit("}"))
+    return F.json_object_keys(payload).isNotNull() & F.coalesce(alone & closed, F.lit(False))
+
+
+def quote_numbers(payload: Column) -> Column:
+    """The payload with bare numbers as strings, so that parsing keeps their text (``1.50``, ``1e5``)."""
+    return F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')
 
 
 def payload_groups(payload: Column) -> Column:
@@ -44,9 +54,13 @@ def with_envelope(deliveries: DataFrame) -> DataFrame:
             .withColumn("groups", F.when(F.col("valid"), payload_groups(F.col("payload")))))
 
 
-def valid_envelopes(deliveries: DataFrame) -> DataFrame:
-    """Envelopes whose payload parses, with their groups."""
-    return with_envelope(deliveries).filter("valid").drop("payload")
+def valid_envelopes(deliveries: DataFrame, number_text: bool = False) -> DataFrame:
+    """Envelopes whose payload parses, with their groups; ``number_text`` keeps numbers as they are written."""
+    payload = quote_numbers(F.col("payload")) if number_text else F.col("payload")
+    return (deliveries.filter(is_valid_payload(F.col("payload")))
+            .withColumns({"proposal": proposal_of("file_name"), "stem": stem_of("file_name"),
+                          "valid": F.lit(True), "groups": payload_groups(payload)})
+            .drop("payload"))
 
 
 def parse_submissions(deliveries: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ SCOPE_KEYS = ["request_id", "year", "month", "cate", "label"]
 
 
 def padded_requests(requests: DataFrame) -> DataFrame:
-    """Requests with the month zero-padded to two digits ('7' → '07')."""
+    """Requests with the month zero-padded to two digits ('7' → '07'); longer months stay and match nothing."""
     return requests.select("request_id", "proposal",
-                           F.lpad("month", 2, "0").alias("month"), "cate1", "cate2")
+                           F.lpad("month", F.greatest(F.length("month"), F.lit(2)), F.lit("0")).alias("month"), "cate1", "cate2")
 
 
 def scoped_items(items: DataFrame, requests: DataFrame) -> DataFrame:
@@ -97,8 +97,7 @@ def percentile_targets(values: DataFrame, keys: list[str], value: str, ps: list[
 
 
 def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps: list[float],
-                      accuracy: int = 10_000, fallback: bool = True,
-                      stats: DataFrame | None = None) -> DataFrame:
+                      accuracy: int = 10_000, stats: DataFrame | None = None) -> DataFrame:
     """Exact percentiles (linear interpolation at p × (n − 1)) of ``value`` per ``keys``.
 
     No group is gathered in one task.  A quantile sketch of bounded size
@@ -106,9 +105,8 @@ def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps: list[f
     the caller already has it); one aggregation then counts, per group and
     percentile, the values below the bracket and the distinct values inside
     it (about 8 × n / accuracy of them), and only those are ranked exactly.
-    A group whose bracket misses its rank, which the sketch's error bound
-    rules out, is computed with the in-memory exact aggregate instead (or
-    left out when ``fallback`` is false).  Output: ``keys`` plus ``_p``, an
+    The sketch's error bound keeps every target rank inside its bracket; a
+    miss would be an error, not a guess.  Output: ``keys`` plus ``_p``, an
     array with one value per ``ps``.
     """
     st = stats if stats is not None else percentile_targets(values, keys, value, ps, accuracy)
@@ -136,16 +134,10 @@ def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps: list[f
         F.max("_end").alias("_last"))
     ok = (F.col("_nb") <= F.col("_r1")) & (F.col("_r2") <= F.col("_last"))
     interp = F.col("_v1") + (F.col("_h") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
-    exact = (picked.groupBy(*keys)
-             .agg(F.array_sort(F.collect_list(F.struct("_i", F.when(ok, interp).alias("_x")))).alias("_xs"),
-                  F.min(ok.cast("int")).alias("_all_ok")))
-    good = exact.filter(F.col("_all_ok") == 1).select(*keys, F.transform("_xs", lambda e: e["_x"]).alias("_p"))
-    if not fallback:
-        return good
-    bad = exact.filter(F.col("_all_ok") != 1).select(*keys)
-    rest = (values.join(bad, keys, "left_semi").groupBy(*keys)
-            .agg(F.percentile(value, F.array(*[F.lit(p) for p in ps])).alias("_p")))
-    return good.unionByName(rest)
+    found = F.when(ok, interp).otherwise(F.raise_error(F.lit("percentile outside its bracket")).cast("double"))
+    return (picked.groupBy(*keys)
+            .agg(F.array_sort(F.collect_list(F.struct("_i", found.alias("_x")))).alias("_xs"))
+            .select(*keys, F.transform("_xs", lambda e: e["_x"]).alias("_p")))
 
 
 def distribution(spend: DataFrame, q1: float = 25.0, q3: float = 75.0) -> DataFrame:

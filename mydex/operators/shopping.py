@@ -263,10 +263,6 @@ def normalize_market(lines: DataFrame, aliases: DataFrame) -> DataFrame:
             .select(*lines.columns))
 
 
-# Rule tables up to this many rows are shipped inside each task as one
-# ordered array and scanned per line; larger ones are matched by a join.
-IN_ROW_RULES_MAX = 1_000
-
 RULE_FIELDS = ["rule_pos", "keyword", "category1", "category2", "category3", "category4"]
 
 
@@ -278,55 +274,19 @@ def _rules_array(rules: DataFrame) -> Column:
     return rules.agg(F.array_sort(F.collect_list(F.struct(*RULE_FIELDS)))).scalar()
 
 
-def first_rule_by_join(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """(name, _hit): for each distinct name, the first rule whose keyword occurs in it.
-
-    Each name is cut into its substrings of the keyword lengths in use (a
-    set bounded by the longest keyword), the pieces are equi-joined to the
-    rules on keyword, and the least rule_pos wins.  Rules with an empty
-    keyword match every name.  No name is paired with a rule it does not
-    contain.
-    """
-    lengths = sorted(n for n in rules.agg(F.collect_set(F.length("keyword"))).first()[0] if n > 0)
-    name = F.col("name")
-    fits = F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length(name))
-    pieces = F.flatten(F.transform(fits, lambda n: F.transform(
-        F.sequence(F.lit(1), F.length(name) - n + 1), lambda i: F.substring(name, i, n))))
-    cut = names.select("name", F.explode(F.array_distinct(pieces)).alias("keyword"))
-    rule = F.struct(*RULE_FIELDS)
-    matched = (cut.join(rules.filter(F.length("keyword") > 0), "keyword")
-               .groupBy("name").agg(F.min(rule).alias("_hit")))
-    catch_all = rules.filter(F.col("keyword") == "").agg(F.min(rule).alias("_any")).first()["_any"]
-    out = names.join(matched, "name", "left")
-    if catch_all is not None:
-        fields = [F.lit(catch_all[f]).cast(rules.schema[f].dataType).alias(f) for f in RULE_FIELDS]
-        out = out.withColumn("_hit", F.least(F.col("_hit"), F.struct(*fields)))
-    return out
-
-
-def classify_with_rule(lines: DataFrame, rules: DataFrame,
-                       in_row_max: int = IN_ROW_RULES_MAX) -> DataFrame:
+def classify_with_rule(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """classify_by_keyword plus ``_rule_pos``, the rule that classified a line.
 
-    A small rule table (checked against ``in_row_max``) travels with the
-    tasks: each unclassified line scans the ordered rules inside the JVM and
-    takes the first whose keyword occurs literally in its name, with no
-    shuffle.  A larger one is matched per distinct name with
-    ``first_rule_by_join`` and joined back on the name (``lines`` is then
-    read twice).
+    The ordered rules travel with the tasks: each unclassified line scans them
+    inside the JVM and takes the first whose keyword occurs literally in its
+    name, with no shuffle.
     """
     u = labels.UNCLASSIFIED
     todo = F.col("_todo")
     marked = lines.withColumn("_todo", F.col("category1") == u)
-    if rules.count() <= in_row_max:
-        hit = F.get(F.filter(F.col("_rules"), lambda r: F.col("name").contains(r["keyword"])), 0)
-        out = (marked.withColumn("_rules", _rules_array(rules))
-               .withColumn("_hit", F.when(todo & F.col("name").isNotNull(), hit)))
-    else:
-        names = marked.filter(todo & F.col("name").isNotNull()).select("name").distinct()
-        hits = first_rule_by_join(names, rules).withColumnRenamed("name", "_hit_name")
-        out = (marked.join(hits, todo & (F.col("name") == F.col("_hit_name")), "left")
-               .drop("_hit_name"))
+    hit = F.get(F.filter(F.col("_rules"), lambda r: F.col("name").contains(r["keyword"])), 0)
+    out = (marked.withColumn("_rules", _rules_array(rules))
+           .withColumn("_hit", F.when(todo & F.col("name").isNotNull(), hit)))
     levels = {c: F.when(todo, F.when(F.col("_hit").isNotNull(), F.col(f"_hit.{c}"))
                         .otherwise(F.lit(u))).otherwise(F.col(c)) for c in CATEGORIES}
     return out.select(*[levels.get(c, F.col(c)).alias(c) for c in lines.columns],

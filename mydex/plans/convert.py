@@ -10,7 +10,7 @@ from mydex.sources import tables
 
 def envelope_records(deliveries: DataFrame, with_stem: bool = False) -> DataFrame:
     """Records of valid envelopes with the envelope's profile (and stem on request)."""
-    env = profiles.with_profile(envelopes.valid_envelopes(deliveries))
+    env = profiles.with_profile(envelopes.valid_envelopes(deliveries, number_text=True))
     keep = ["sub_id", "user_ref", "create_at", "profile"] + (["stem"] if with_stem else [])
     return envelopes.records(env, keep=keep)
 

@@ -69,7 +69,7 @@ def convert_files(spark: SparkSession, paths: str | list[str], key_hex: str, iv_
                   max_rows: int = MAX_ROWS_PER_SHARD) -> DataFrame:
     """Decrypt export files and write the domain tables as CSV; the manifest.
 
-    ``out_dir`` must be a new folder (a rerun writes a new one).
+    A rerun into the same ``out_dir`` replaces the export that readers find there.
     """
     deliveries = envelopes_from_files(spark, paths, key_hex, iv_hex, "exports", name, merge)
     return exports.convert_deliveries(spark, deliveries, out_dir, max_rows)
@@ -146,7 +146,7 @@ def analyze_marts(spark: SparkSession, out_dir: str, proposal: str, month: str,
     only that month's partitions of the stored tables are read.
     """
     items, orders = read_marts(spark, out_dir, proposal, fmt)
-    padded = month.rjust(2, "0")[:2]
+    padded = month.rjust(2, "0")
     items = items.filter(F.col("month") == padded)
     orders = orders.filter(F.col("month") == padded)
     request = spark.createDataFrame([(0, proposal, month, cate1, cate2)],

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mydex.sources.lookups import checked_broadcast
+
 SUBMISSION_COLUMNS = ["sub_id", "file_name", "user_ref", "create_at", "received_at", "payload"]
 
 
@@ -26,20 +28,26 @@ def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "submissions").select(*SUBMISSION_COLUMNS)
 
 
-def distinct_deliveries(submissions: DataFrame) -> DataFrame:
-    """One row per ``sub_id``: rows sharing a sub_id are identical copies.
-
-    The hash partitioning by sub_id uses the session's shuffle partition
-    count explicitly, so adaptive execution does not merge the (few bytes,
-    much parsing) envelopes into a handful of tasks; the de-duplication
-    then runs inside those partitions without another shuffle.
-    """
-    n = int(submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return submissions.repartition(n, "sub_id").dropDuplicates(["sub_id"])
+# Redelivered ids up to this many are sent to the tasks (about 100 MB); more are joined with a shuffle.
+REPEATED_MAX_ROWS = 1_000_000
 
 
 def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_deliveries(read_submissions(spark, tables_dir))
+    """One row per ``sub_id`` of ``submissions``: rows sharing a sub_id are identical copies.
+
+    Only the ids are grouped to find those delivered more than once; of their
+    copies the first by file and row is kept.  The payloads stay where they
+    were read, in the order of the files.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    table = read_table(spark, tables_dir, "submissions")
+    repeated = (table.select("sub_id", place.alias("place")).groupBy("sub_id")
+                .agg(F.min("place").alias("_kept"), F.count(F.lit(1)).alias("_copies"))
+                .filter("_copies > 1").select("sub_id", "_kept"))
+    return (table.select(*SUBMISSION_COLUMNS, place.alias("_place"))
+            .join(checked_broadcast(repeated, max_rows=REPEATED_MAX_ROWS), "sub_id", "left")
+            .filter(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place")))
+            .select(*SUBMISSION_COLUMNS))
 
 
 def read_keyword_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

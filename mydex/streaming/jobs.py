@@ -38,14 +38,14 @@ SUBMISSION_SCHEMA = T.StructType([
 
 def submission_stream(spark: SparkSession, source: str, pattern: str | None = None,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving submission files in folder ``source`` (names matching ``pattern``),
-    each sub_id passed on once (state in the checkpoint)."""
+    """Arriving submissions in folder ``source``, each sub_id passed on once (state in the checkpoint).
+
+    ``pattern`` names the files, or the folders of part files, to read there.
+    """
     reader = spark.readStream.schema(SUBMISSION_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source).dropDuplicates(["sub_id"])
+    return reader.parquet(f"{source}/{pattern}" if pattern else source).dropDuplicates(["sub_id"])
 
 
 def run_until_caught_up(writer) -> None:
@@ -77,8 +77,12 @@ def dedup_deliveries(spark: SparkSession, source: str, out: str, checkpoint: str
 def _incremental_marts(spark: SparkSession, source: str, state: str, checkpoint: str,
                        rules: DataFrame, aliases: DataFrame, pattern: str | None = None,
                        months: bool = True) -> None:
-    """Fold every micro-batch of new deliveries into the incremental mart state."""
+    """Fold every micro-batch of new deliveries into the incremental mart state.
+
+    Deliveries whose payload cannot be read go to the ``quarantine`` table beside it.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_version(spark, envelopes.quarantined_payloads(batch), f"{state}/quarantine", batch_id)
         incremental.apply_batch(spark, state, batch_id, batch, rules, aliases, months)
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
@@ -149,6 +153,8 @@ def daily_created_counts_stream(spark: SparkSession, source: str, out: str, chec
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
                         .option("checkpointLocation", checkpoint))
+    if not path_exists(spark, f"{out}/current"):
+        return spark.createDataFrame([], "day date, submissions bigint, users bigint, valid bigint")
     return current_version(spark, f"{out}/current", ["_day_key"]).select(
         "day", "submissions", "users", "valid")
 
@@ -171,14 +177,11 @@ def convert_exports_stream(spark: SparkSession, source: str, out: str, checkpoin
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
                         .option("checkpointLocation", checkpoint))
-    parts = []
+    result = spark.createDataFrame([], "stem string, data_type string, row_count bigint")
     for data_type in domains.FLATTENERS:
         path = f"{out}/{data_type}"
         if path_exists(spark, path):
-            parts.append(spark.read.parquet(path).groupBy("stem")
-                         .agg(F.count(F.lit(1)).alias("row_count"))
-                         .select("stem", F.lit(data_type).alias("data_type"), "row_count"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+            result = result.unionByName(
+                spark.read.parquet(path).groupBy("stem").agg(F.count(F.lit(1)).alias("row_count"))
+                .select("stem", F.lit(data_type).alias("data_type"), "row_count"))
     return result
