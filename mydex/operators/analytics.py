@@ -172,6 +172,30 @@ def region_gender_spend(items: DataFrame, profiles: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+def buyer_market_loyalty(orders: DataFrame) -> DataFrame:
+    """Each buyer's most-used market of a year and its share of what they paid.
+
+    Most order rows win, then the larger payment, then the first name.  The
+    share is null where nothing was paid.
+    """
+    own = orders.filter(~F.col("name_market").eqNullSafe(labels.MONTH_TOTAL)
+                        & ~F.col("name_market").eqNullSafe(labels.LIFETIME_TOTAL))
+    buyer = ["proposal", "id", "year"]
+    markets = own.groupBy(*buyer, "name_market").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("o_payment").alias("paid"))
+    rank = F.struct(-F.col("orders"), -F.coalesce("paid", F.lit(0.0)), "name_market")
+    best = markets.groupBy(*buyer).agg(
+        F.min_by(F.struct("name_market", "orders", "paid"), rank).alias("best"), F.sum("paid").alias("money"))
+    return best.select(*buyer, "best.name_market", "best.orders", F.col("best.paid").alias("market_money"), "money",
+                       F.when(F.col("money") != 0, F.col("best.paid") / F.col("money") * 100).alias("share"))
+
+
+def checkup_infant_findings(findings: DataFrame) -> DataFrame:
+    """Findings and users per result type and judgement; checkups without a finding do not count."""
+    return (findings.filter(F.col("result_type").isNotNull()).groupBy("result_type", "judgement")
+            .agg(F.count(F.lit(1)).alias("findings"), F.count_distinct("user_id").alias("users")))
+
+
 def co_purchased_categories(items: DataFrame) -> DataFrame:
     """Unordered pairs of distinct top-level categories bought in one order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mydex.operators import analytics as A
 from mydex.operators import domains, envelopes, marts, profiles, shopping
-from mydex.plans.convert import records_of
+from mydex.plans.convert import envelope_records, records_of
 from mydex.plans.shopping import envelopes_of, lines_of, stages_of
 from mydex.sources import tables
 
@@ -128,6 +128,17 @@ def latest_checkup_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.latest_checkup_metrics(_domain(spark, tables_dir, "MedicalCheckup_general"))
 
 
+def buyer_market_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.buyer_market_loyalty(_orders(spark, tables_dir))
+
+
+def checkup_infant_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring infant checkup findings, over current and archived submissions."""
+    both = tables.read_deliveries(spark, tables_dir).unionByName(
+        tables.read_deliveries(spark, tables_dir, "archive_submissions"))
+    return A.checkup_infant_findings(domains.FLATTENERS["MedicalCheckup_infant"](envelope_records(both)))
+
+
 def quarantine_unidentified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.quarantine_unidentified(envelopes_of(spark, tables_dir))
 

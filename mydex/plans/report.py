@@ -28,6 +28,11 @@ def report_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.funnel(report_buyer_spend(spark, tables_dir))
 
 
+def report_funnel_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The funnel with ratios that start afresh in each year."""
+    return report.funnel(report_buyer_spend(spark, tables_dir), per_year=True)
+
+
 def report_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = lookups.report_settings(tables.read_report_variables(spark, tables_dir))["ranks"]
     return report.distribution(report_buyer_spend(spark, tables_dir), ranks["q1"], ranks["q3"])

@@ -32,15 +32,15 @@ def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPEATED_MAX_ROWS = 1_000_000
 
 
-def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ``sub_id`` of ``submissions``: rows sharing a sub_id are identical copies.
+def read_deliveries(spark: SparkSession, tables_dir: str, name: str = "submissions") -> DataFrame:
+    """One row per ``sub_id`` of a submissions table: rows sharing a sub_id are identical copies.
 
     Only the ids are grouped to find those delivered more than once; of their
     copies the first by file and row is kept.  The payloads stay where they
     were read, in the order of the files.
     """
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    table = read_table(spark, tables_dir, "submissions")
+    table = read_table(spark, tables_dir, name)
     repeated = (table.select("sub_id", place.alias("place")).groupBy("sub_id")
                 .agg(F.min("place").alias("_kept"), F.count(F.lit(1)).alias("_copies"))
                 .filter("_copies > 1").select("sub_id", "_kept"))
