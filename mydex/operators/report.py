@@ -92,7 +92,7 @@ def percentile_targets(values: DataFrame, keys: list[str], value: str, ps: list[
     delta = 3.0 / accuracy
     probes = [x for p in ps for x in (max(p - delta, 0.0), min(p + delta, 1.0))]
     return values.groupBy(*keys).agg(
-        *(extra or []), F.count(value).alias("_n"),
+        *(extra or []), F.count(value).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
         F.percentile_approx(value, probes, accuracy).alias("_probe"))
 
 
@@ -105,14 +105,18 @@ def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps: list[f
     the caller already has it); one aggregation then counts, per group and
     percentile, the values below the bracket and the distinct values inside
     it (about 8 × n / accuracy of them), and only those are ranked exactly.
-    The sketch's error bound keeps every target rank inside its bracket; a
-    miss would be an error, not a guess.  Output: ``keys`` plus ``_p``, an
+    A bracket reaches three sketch errors to either side.  In a group of fewer
+    than ``accuracy`` values that is less than the two ranks interpolation
+    needs, so there the bracket is the whole group.  A miss would be an
+    error, not a guess.  Output: ``keys`` plus ``_p``, an
     array with one value per ``ps``.
     """
     st = stats if stats is not None else percentile_targets(values, keys, value, ps, accuracy)
+    few = F.col("_n") < accuracy
     targets = st.select(*keys, "_n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.lit(p).alias("_pv"),
-                 F.col("_probe")[2 * i].alias("_lo"), F.col("_probe")[2 * i + 1].alias("_hi"))
+                 F.when(few, F.col("_min")).otherwise(F.col("_probe")[2 * i]).alias("_lo"),
+                 F.when(few, F.col("_max")).otherwise(F.col("_probe")[2 * i + 1]).alias("_hi"))
         for i, p in enumerate(ps)])).alias("_t")).select(*keys, "_n", "_t.*")
     h = F.col("_pv") * (F.col("_n") - 1)
     targets = targets.select(*keys, "_i", "_lo", "_hi", h.alias("_h"),

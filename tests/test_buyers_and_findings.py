@@ -30,11 +30,12 @@ def test_buyer_market_loyalty(spark):
 def test_checkup_infant_findings(spark):
     d = tables_dir("odd")
     rows = analytics.checkup_infant_findings(spark, d).collect()
-    current = Counter((r.result_type, r.judgement) for r in convert.convert_checkup_infant(spark, d).collect()
-                      if r.result_type is not None)
+    found = [r for r in convert.convert_checkup_infant(spark, d).collect() if r.result_type is not None]
+    current = Counter((r.result_type, r.judgement) for r in found)
+    users = Counter(key for key, _ in {((r.result_type, r.judgement), r.user_id) for r in found if r.user_id is not None})
     got = {(r.result_type, r.judgement): r for r in rows}
     assert len(got) == len(rows) > 0
-    assert all(got[key].findings >= n and 0 < got[key].users <= got[key].findings for key, n in current.items())
+    assert all(got[key].findings >= n and users[key] <= got[key].users <= got[key].findings for key, n in current.items())
 
 
 def test_region_gender_spend(spark):
