@@ -286,20 +286,23 @@ def _stack(parts, columns: list[str]) -> Column:
                       for tag, arr, fmap in parts])
 
 
+OPTIONAL = ["stem", "delivery"]
+
+
 def _carry(records: DataFrame) -> list[str]:
-    """Record columns that flattening keeps; ``stem`` only when the caller supplied it."""
-    return ["create_at", "user_ref", "profile"] + (["stem"] if "stem" in records.columns else [])
+    """Record columns that flattening keeps; the optional ones only when the caller supplied them."""
+    return ["create_at", "user_ref", "profile"] + [c for c in OPTIONAL if c in records.columns]
 
 
 def _finish(df: DataFrame, data_type: str) -> DataFrame:
     """Base columns first, profile columns last, in the table's column order.
 
-    A ``stem`` column, when present, is kept last for per-file exports.
+    ``stem`` (for per-file exports) and ``delivery`` are kept last when present.
     """
     return df.select(F.lit(data_type).alias("data_type"), F.col("create_at").alias("data_created"),
                      F.col("user_ref").alias("user_id"), *COLUMNS[data_type],
                      *[F.col(f"profile.{c}").alias(c) for c in PROFILE_COLUMNS],
-                     *(["stem"] if "stem" in df.columns else []))
+                     *[c for c in OPTIONAL if c in df.columns])
 
 
 def _records_of(records: DataFrame, schemes: list[str]) -> DataFrame:

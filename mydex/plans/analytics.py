@@ -134,8 +134,7 @@ def buyer_market_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkup_infant_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recurring infant checkup findings, over current and archived submissions."""
-    both = tables.read_deliveries(spark, tables_dir).unionByName(
-        tables.read_deliveries(spark, tables_dir, "archive_submissions"))
+    both = tables.read_all_deliveries(spark, tables_dir)
     return A.checkup_infant_findings(domains.FLATTENERS["MedicalCheckup_infant"](envelope_records(both)))
 
 

@@ -50,6 +50,12 @@ def read_deliveries(spark: SparkSession, tables_dir: str, name: str = "submissio
             .select(*SUBMISSION_COLUMNS))
 
 
+def read_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deliveries of current and archived submissions together."""
+    return read_deliveries(spark, tables_dir).unionByName(
+        read_deliveries(spark, tables_dir, "archive_submissions"))
+
+
 def read_keyword_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "keyword_rules").select(
         F.col("rule_pos").cast("int"), "keyword",
