@@ -63,11 +63,9 @@ def training_split(lines: DataFrame, holdout_modulus: int = 10):
 def holdout_accuracy(model: PipelineModel, train: DataFrame, holdout: DataFrame) -> float:
     """Accuracy on hold-out lines whose name never occurs in training lines."""
     unseen = holdout.join(train.select("name").distinct(), "name", "left_anti")
-    scored = predict_category(model, unseen.select("name", "category1"))
-    row = (scored.join(unseen.select("name", F.col("category1").alias("truth")), "name")
-           .agg(F.avg((F.col("predicted") == F.col("truth")).cast("double")).alias("acc"),
-                F.count(F.lit(1)).alias("n"))).first()
-    return float(row["acc"]) if row["n"] else float("nan")
+    right = model.transform(_with_tokens(unseen)).agg(
+        F.avg((F.col("predicted") == F.col("category1")).cast("double"))).first()[0]
+    return float("nan") if right is None else right
 
 
 def unlabelled_names(lines: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 A request names a proposal, a month and two category levels.  Items of the
 month form three nested scopes: ``cate0`` (all items of the month, in any
 year), ``cate1`` (category1 matches) and ``cate2`` (category2 matches too).
-Requests are a small lookup; items are joined to them on (proposal, month)
-and tagged with every scope they belong to, then each section is one
-aggregate over the tagged rows.  Ratios and shares are windows over the few
+Items are first summed per proposal, month and the columns a section needs.
+Requests are a small lookup, joined to those sums on (proposal, month); each
+sum is tagged with every scope it belongs to and added up per section.  Ratios and shares are windows over the few
 aggregated rows of a request.
 """
 
@@ -28,10 +28,11 @@ def padded_requests(requests: DataFrame) -> DataFrame:
                            F.lpad("month", F.greatest(F.length("month"), F.lit(2)), F.lit("0")).alias("month"), "cate1", "cate2")
 
 
-def scoped_items(items: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per (request, item, scope the item falls in)."""
-    req = checked_broadcast(padded_requests(requests))
-    j = items.join(req, ["proposal", "month"], "inner")
+def scoped_items(items: DataFrame, requests: DataFrame, by: list[str]) -> DataFrame:
+    """Money and item lines per request, scope and the columns ``by``, one row per group of items in the scope."""
+    summed = (items.groupBy("proposal", "year", "month", "category1", "category2", *by)
+              .agg(F.sum("cost").alias("money"), F.count(F.lit(1)).alias("item")))
+    j = summed.join(checked_broadcast(padded_requests(requests)), ["proposal", "month"], "inner")
     in1 = F.col("category1") == F.col("cate1")
     in2 = in1 & (F.col("category2") == F.col("cate2"))
     scopes = F.array_compact(F.array(
@@ -40,8 +41,7 @@ def scoped_items(items: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(in2, F.struct(F.lit("cate2").alias("cate"), F.col("cate2").alias("label"))),
     ))
     return j.withColumn("_scope", F.explode(scopes)).select(
-        "request_id", "year", "month", "_scope.cate", "_scope.label", "id", "name_market",
-        "category1", "category4", "cost")
+        "request_id", "year", "month", "_scope.cate", "_scope.label", "category1", *by, "money", "item")
 
 
 def buyer_spend(items: DataFrame, orders: DataFrame, requests: DataFrame) -> DataFrame:
@@ -57,9 +57,10 @@ def buyer_spend(items: DataFrame, orders: DataFrame, requests: DataFrame) -> Dat
              .select("request_id", "year", "month", F.lit("cate0").alias("cate"),
                      F.lit(labels.ALL).alias("label"), "id",
                      F.col("o_payment").alias("money"), F.col("cnt_item").alias("item")))
-    scoped = scoped_items(items, requests).filter((F.col("cate") != "cate0") & F.col("id").isNotNull())
+    scoped = (scoped_items(items.filter(F.col("id").isNotNull()), requests, ["id"])
+              .filter(F.col("cate") != "cate0"))
     deeper = (scoped.groupBy("request_id", "year", "month", "cate", "label", "id")
-              .agg(F.sum("cost").alias("money"), F.count(F.lit(1)).alias("item")))
+              .agg(F.sum("money").alias("money"), F.sum("item").alias("item")))
     return cate0.unionByName(deeper)
 
 
@@ -176,7 +177,7 @@ def breakdown(items: DataFrame, requests: DataFrame, per_year: bool = False) ->
     cate × 100 (across years, or within the year with ``per_year``); a zero
     largest gives null.
     """
-    s = scoped_items(items, requests)
+    s = scoped_items(items, requests, ["name_market", "category4"])
     by_cat = F.when(F.col("cate") == "cate0", F.col("category1")).otherwise(F.col("category4"))
     cat_name = F.when(F.col("cate") == "cate0", F.lit("_c1")).otherwise(F.lit("_c4"))
     groups = F.array(
@@ -184,10 +185,10 @@ def breakdown(items: DataFrame, requests: DataFrame, per_year: bool = False) ->
         F.struct(F.concat(F.col("cate"), F.lit("_market")).alias("g"), F.col("name_market").alias("word")),
         F.struct(F.concat(F.col("cate"), F.lit("_total")).alias("g"), F.lit(labels.ALL).alias("word")),
     )
-    tagged = s.select("request_id", "year", "month", "cost", F.explode(groups).alias("_g"))
+    tagged = s.select("request_id", "year", "month", "money", "item", F.explode(groups).alias("_g"))
     agg = (tagged.groupBy("request_id", "year", "month", F.col("_g.g").alias("cate"),
                           F.col("_g.word").alias("word"))
-           .agg(F.sum("cost").alias("money"), F.count(F.lit(1)).alias("item")))
+           .agg(F.sum("money").alias("money"), F.sum("item").alias("item")))
     w = Window.partitionBy("request_id", "cate", *(["year"] if per_year else []))
 
     def share(c):

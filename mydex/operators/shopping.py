@@ -4,11 +4,12 @@ Every step keeps ``proposal`` in its grouping keys, so one run cleans all
 proposals at once.  The newest-snapshot step groups lines across
 users and can meet keys shared by many lines (null order numbers of a
 popular product), so it is an aggregate combined on the map side and joined
-back, where adaptive execution splits a hot key.  Steps whose groups are
-one user's copies of one order line (duplicate removal, net item count,
-status conflicts) are whole-group windows: one shuffle each, and lines with
-an incomplete key are split apart or dropped where the step allows.  Facts about a whole category (leaf
-repair) are aggregated and joined back; that aggregate is taxonomy-sized.
+back, where adaptive execution splits a hot key.  Duplicate removal decides
+parts of a group first.  Steps whose groups are one user's copies of one order
+line (net item count, status conflicts) are whole-group windows: one shuffle
+each, and lines with an incomplete key are split apart or dropped.  Facts
+about a whole category (leaf repair) are aggregated and joined back; that
+aggregate is taxonomy-sized.
 """
 
 from __future__ import annotations
@@ -103,8 +104,7 @@ def shopping_lines(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _whole(keys: list[str]) -> Window:
-    return Window.partitionBy(*keys)
+DEDUP_PARTS = 64
 
 
 def dedup_uncategorized(lines: DataFrame) -> DataFrame:
@@ -113,15 +113,23 @@ def dedup_uncategorized(lines: DataFrame) -> DataFrame:
     Group: (proposal, id, name_market, date, order_number, name, option), nulls
     grouping together.  Categorised lines always stay; an uncategorised line
     stays only when its group has no categorised line and it is the first by
-    (sub_id, pos).  A group holds one user's copies of one order line, so it
-    is a whole-group window: one shuffle and no second read of the lines.
+    (sub_id, pos).
+
+    Lines whose keys are null can all share one group, so a group is decided
+    in two steps: each of its parts by submission names one candidate, its
+    first categorised line or else its first line, and only the candidates
+    meet.  Other categorised lines stay wherever they are.
     """
-    w = _whole(["proposal", "id", "name_market", "date", "order_number", "name", "option"])
-    marked = lines.withColumns({"_n_cat": F.count("category1").over(w),
-                                "_first": F.min(F.struct("sub_id", "pos")).over(w)})
-    keep = F.col("category1").isNotNull() | (
-        (F.col("_n_cat") == 0) & (F.struct("sub_id", "pos") == F.col("_first")))
-    return marked.filter(keep).select(*lines.columns)
+    keys = ["proposal", "id", "name_market", "date", "order_number", "name", "option"]
+    place, categorised = F.struct("sub_id", "pos"), F.col("category1").isNotNull()
+    rank = F.struct((~categorised).alias("uncategorised"), "sub_id", "pos")
+    part = Window.partitionBy(*keys, F.pmod(F.hash("sub_id"), F.lit(DEDUP_PARTS)))
+    candidate = F.col("_best.sub_id").eqNullSafe(F.col("sub_id")) & F.col("_best.pos").eqNullSafe(F.col("pos"))
+    first = (lines.withColumn("_best", F.min(rank).over(part)).withColumn("_candidate", candidate)
+             .filter(categorised | F.col("_candidate")))
+    group = Window.partitionBy(*keys, F.when(~F.col("_candidate"), place))
+    return (first.withColumn("_best", F.min(rank).over(group)).filter(categorised | candidate)
+            .select(*lines.columns))
 
 
 def keep_latest_snapshot(lines: DataFrame) -> DataFrame:
@@ -220,7 +228,7 @@ def drop_status_conflicts(lines: DataFrame) -> DataFrame:
     number and name; this removes bought-then-cancelled pairs.
     """
     complete = F.col("id").isNotNull() & F.col("order_number").isNotNull() & F.col("name").isNotNull()
-    w = _whole(["proposal", "id", "order_number", "o_payment", "name", "option"])
+    w = Window.partitionBy("proposal", "id", "order_number", "o_payment", "name", "option")
     marked = lines.filter(complete).withColumns({"_lo": F.min("status").over(w),
                                                  "_hi": F.max("status").over(w)})
     return (marked.filter(F.col("_lo").isNotNull() & (F.col("_lo") == F.col("_hi")))

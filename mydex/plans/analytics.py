@@ -8,7 +8,9 @@ from mydex.operators import analytics as A
 from mydex.operators import domains, envelopes, marts, profiles, shopping
 from mydex.plans.convert import envelope_records, records_of
 from mydex.plans.shopping import envelopes_of, lines_of, stages_of
+from mydex.session import scratch_path
 from mydex.sources import tables
+from mydex.sources.exports import append_quarantine
 
 
 def _items(spark, tables_dir):
@@ -138,8 +140,15 @@ def checkup_infant_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.checkup_infant_findings(domains.FLATTENERS["MedicalCheckup_infant"](envelope_records(both)))
 
 
-def quarantine_unidentified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.quarantine_unidentified(envelopes_of(spark, tables_dir))
+def quarantine_unidentified(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Envelopes reduced to records of no known scheme.
+
+    They are also appended as JSON Lines to ``quarantine_dir`` (by default
+    under the checkpoint folder).
+    """
+    found = A.quarantine_unidentified(envelopes_of(spark, tables_dir))
+    append_quarantine(found, quarantine_dir or scratch_path(spark, "unidentified"))
+    return found
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mydex.operators import domains, envelopes, profiles
+from mydex.session import scratch_path
 from mydex.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def envelope_records(deliveries: DataFrame, with_stem: bool = False) -> DataFrame:
     """Records of valid envelopes with the envelope's profile (and stem on request)."""
@@ -68,9 +73,15 @@ def latest_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.latest_user_profile(envelopes.valid_envelopes(tables.read_deliveries(spark, tables_dir)))
 
 
-def parse_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelopes.parse_submissions(tables.read_deliveries(spark, tables_dir))
-
+def parse_submissions(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Validation summary of each distinct delivery.
 
-def scheme_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelopes.scheme_inventory(envelopes.valid_envelopes(tables.read_deliveries(spark, tables_dir)))
+    Deliveries that cannot be read are written as JSON Lines with the reason
+    to ``quarantine_dir`` (by default under the checkpoint folder).
+    """
+    deliveries = tables.read_deliveries(spark, tables_dir)
+    envelopes.quarantined_payloads(deliveries).write.mode("append").json(
+        quarantine_dir or scratch_path(spark, "invalid-payloads"))
+    counts = envelopes.delivery_counts(tables.read_submissions(spark, tables_dir)).first()
+    log.info("%d deliveries, %d distinct", counts["delivered"], counts["distinct_sub_ids"])
+    return envelopes.parse_submissions(deliveries)

@@ -75,6 +75,11 @@ def convert_files(spark: SparkSession, paths: str | list[str], key_hex: str, iv_
     return exports.convert_deliveries(spark, deliveries, out_dir, max_rows)
 
 
+# Quotes are doubled, blanks kept, and null has a mark of its own, apart from ''.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_marts(items: DataFrame, orders: DataFrame, out_dir: str, proposal: str,
                 fmt: str = "parquet") -> None:
     """Store one proposal's item and order tables under ``out_dir``.
@@ -86,7 +91,7 @@ def write_marts(items: DataFrame, orders: DataFrame, out_dir: str, proposal: str
     for df, table in [(items, "shopping_item"), (orders, "shopping_order")]:
         w = df.write.mode("overwrite")
         if fmt == "csv":
-            w.option("header", True).option("escape", '"').csv(f"{out_dir}/{table}_{proposal}")
+            w.options(**CSV_OPTIONS).csv(f"{out_dir}/{table}_{proposal}")
         else:
             w.partitionBy("month").parquet(f"{out_dir}/{table}_{proposal}")
 
@@ -115,8 +120,7 @@ def read_marts(spark: SparkSession, out_dir: str, proposal: str,
         schema = _schema(columns, types)
         path = f"{out_dir}/{table}_{proposal}"
         if fmt == "csv":
-            df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-                  .option("escape", '"').csv(path))
+            df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
         else:
             df = spark.read.schema(schema).parquet(path)
         out.append(df.select(*columns))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mydex.operators import envelopes, marts, shopping
+from mydex.session import scratch_path
 from mydex.sources import tables
 
 
@@ -81,9 +82,19 @@ def status_conflict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shopping.status_conflict_audit(stages_of(spark, tables_dir)["status_input"])
 
 
-def preprocess_shopping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The item table of every proposal."""
-    return items_of(spark, tables_dir)
+def preprocess_shopping(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the item and order tables of every proposal; the stored item table.
+
+    The tables replace earlier ones in ``out_dir`` (by default a new folder
+    under the checkpoint folder).  ``marts.month_facet`` and
+    ``marts.category_facet`` list what the item table holds.
+    """
+    out = out_dir or scratch_path(spark, "shopping")
+    kept = kept_lines_of(spark, tables_dir)
+    shopping.item_table(kept).write.mode("overwrite").parquet(f"{out}/items")
+    marts.shopping_order_table(kept).write.mode("overwrite").parquet(f"{out}/orders")
+    kept.unpersist()
+    return spark.read.parquet(f"{out}/items")
 
 
 def shopping_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mydex.functions.columns import parse_created
-from mydex.operators import analytics, domains, envelopes, incremental, shopping
+from mydex.operators import analytics, domains, envelopes, incremental, marts, shopping
 from mydex.plans.convert import envelope_records
 from mydex.sources import exports as sink
 from mydex.sources.versions import path_exists, read_versions, write_version
@@ -103,7 +103,7 @@ def preprocess_shopping_stream(spark: SparkSession, source: str, out: str, check
     Each micro-batch restates only the order scopes it touches (and those
     whose leaf repair it changes); see ``operators.incremental``.
     """
-    _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern, months=False)
+    _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern, orders=False)
     kept = incremental.kept_lines(spark, out)
     return shopping.item_table(kept if kept is not None else _no_kept_lines(spark, rules, aliases))
 
@@ -118,7 +118,7 @@ def monthly_spend_stream(spark: SparkSession, source: str, out: str, checkpoint:
     _incremental_marts(spark, source, out, checkpoint, rules, aliases, pattern)
     totals = incremental.month_totals(spark, out)
     if totals is None:
-        return incremental.month_rows_of(_no_kept_lines(spark, rules, aliases))
+        return incremental.month_rows_of(marts.shopping_order_table(_no_kept_lines(spark, rules, aliases)))
     return totals
 
 

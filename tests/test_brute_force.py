@@ -135,7 +135,7 @@ def test_scheme_inventory(spark, scale):
         if d["user_ref"] is not None:
             g[2].add(d["user_ref"])
     expected = [k + (v[0], len(v[1]), len(v[2])) for k, v in groups.items()]
-    df = convert.scheme_inventory(spark, tables_dir(scale))
+    df = analytics.scheme_inventory(spark, tables_dir(scale))
     assert rows_of(df) == sorted(expected, key=repr)
 
 

@@ -129,9 +129,7 @@ def test_incremental_batches_equal_rebuild(spark, scale):
     incremental.apply_batch(spark, state, 4, deliveries.filter(micros > bounds[3]), rules, aliases)
     items = shopping.preprocess_shopping(spark, d)
     assert rows_of(item_table(incremental.kept_lines(spark, state))) == rows_of(items)
-    cols = ["proposal", "id", "year", "month", "cnt_order", "cnt_item", "sum_cost", "o_payment"]
-    month_rows = shopping.shopping_order_table(spark, d).filter(F.col("name_market") == "월합계")
-    assert rows_of(incremental.month_totals(spark, state)) == rows_of(month_rows, cols)
+    assert rows_of(incremental.order_table(spark, state)) == rows_of(shopping.shopping_order_table(spark, d))
 
 
 def test_streams_resume_after_stop_with_new_files(spark, tmp_path):
