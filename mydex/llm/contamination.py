@@ -1,15 +1,17 @@
 """Benchmark items that leaked into documents, reworded ones included.
 
-Benchmark passages are TF-IDF vectors of their words.  A randomised singular
-value decomposition, whose products run over the passages in parallel, gives a
-small space in which items and windows of documents are compared by cosine.
-What lies close is then checked word by word: the longest common subsequence
-of the item and the place in the document must cover most of the item, or a
-fair part of it together with its answer, the words it ends with.
+A leak holds most of an item's words in order, or a fair part of them together
+with the item's answer, the words it ends with.  So a place that lacks more
+than a certain number of an item's words cannot be one.  Only the rarest words
+of every item are looked up in the documents, just enough of them that any
+leak must hold several; where that many stand close together, the longest
+common subsequence of the item and the place decides.  The lookup passes over
+no leak, however many items there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,19 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mydex.llm.partials import SCHEMA as PARTIAL_SCHEMA
-from mydex.llm.partials import as_blocks, summed
 from mydex.llm.textbytes import LOWER, text_slices, word_hashes, word_spans
 
-FEATURES = 1 << 14           # hashed words
-RANK = 96                    # dimensions of the latent space
-ROUNDS = 3                   # passes over the passages to find it
-STEP = 16                    # words between windows; a window has two steps
-LEAST_COSINE = 0.35
 COVERED = 0.8                # share of an item's words found in order: a leak on its own
 PARTLY = 0.6                 # the same, if the answer is there too
 ANSWER_WORDS = 4
 LEAST_WORDS = 5              # shorter items say too little to be recognised
+SPARE_WORDS = 32             # a place has twice an item's words and these
+STRETCH = 1 << 15            # words of a text that are looked up at a time
 BLOCK_ITEMS = 20_000         # items sent to the tasks at a time
 LEAKS = "array<struct<item_id: bigint, covered: double, answered: boolean>>"
 
@@ -40,14 +37,20 @@ PARTS = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 
 @dataclass
 class Retriever:
-    """Word rarities, latent space and the words it knows, and the items: ids, hashed words, unit latent vectors."""
+    """Items (ids, hashed words) and where to look for them.
+
+    ``vocabulary`` has the sorted words looked up; word ``i`` belongs to the
+    items ``holders[first[i]:first[i + 1]]``, once for every time an item has
+    it.  A leak of an item holds at least ``needed`` of its words looked up.
+    """
 
-    rarity: np.ndarray
-    known: np.ndarray
-    space: np.ndarray
     item_ids: np.ndarray
     items: list[np.ndarray]
-    latent: np.ndarray
+    vocabulary: np.ndarray
+    first: np.ndarray
+    holders: np.ndarray
+    needed: np.ndarray
+    step: np.ndarray             # words between places; a place has four steps
 
 
 def _words(column: pa.Array) -> Iterator[np.ndarray]:
@@ -59,52 +62,25 @@ def _words(column: pa.Array) -> Iterator[np.ndarray]:
         yield from (hashes[a:b] for a, b in zip(first[:-1], first[1:]))
 
 
-def _feature(words: np.ndarray) -> np.ndarray:
-    return (words & np.uint64(FEATURES - 1)).astype(np.int64)
-
-
-def _passage_sum(passages: DataFrame, columns: int, function) -> np.ndarray:
-    """The sum of ``function(features)`` over all passages, a (FEATURES, columns) array."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, columns), np.float32)
-        for batch in batches:
-            for words in _words(batch.column(0)):
-                function(total, np.unique(_feature(words)))
-        yield as_blocks(total.ravel())
-
-    parts = passages.select("text").mapInArrow(add, PARTIAL_SCHEMA)
-    return summed(parts, FEATURES * columns, np.float32).reshape(FEATURES, columns)
-
-
-def latent_space(passages: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(rarity of each feature, basis of the latent space) of all passages.
-
-    Words that a fifth of the passages share have no weight.  Every round
-    multiplies a random basis with the passages and back, one passage at a
-    time, so no matrix of all passages exists anywhere.
-    """
-    def count(total, features):
-        total[features] += 1
-
-    found = _passage_sum(passages, 1, count).ravel()
-    rarity = np.log(max(1, passages.count()) / np.maximum(found, 1)).astype(np.float32)
-    known = (found > 0) & (rarity > np.log(5))
-    basis = np.random.default_rng(0).normal(size=(FEATURES, RANK)).astype(np.float32)
-    for _ in range(ROUNDS):
-        def multiply(total, features, basis=basis):
-            features = features[known[features]]
-            weight = rarity[features] / max(1e-9, float(np.linalg.norm(rarity[features])))
-            total[features] += np.outer(weight, weight @ basis[features])
-
-        basis = np.linalg.qr(_passage_sum(passages, RANK, multiply))[0].astype(np.float32)
-    basis[~known] = 0
-    return rarity, basis
+def _retriever(item_ids: list[int], items: list[np.ndarray]) -> Retriever:
+    found, count = np.unique(np.concatenate([np.unique(item) for item in items]), return_counts=True)
+    needed, rare = [], []
+    for item in items:
+        least = math.ceil(PARTLY * len(item) - 1e-9)     # words that any leak holds
+        needed.append(max(1, least // 2))
+        order = np.argsort(count[np.searchsorted(found, item)], kind="stable")
+        rare.append(item[order[:len(item) - least + needed[-1]]])
+    words = np.concatenate(rare)
+    order = np.argsort(words, kind="stable")
+    vocabulary, first = np.unique(words[order], return_index=True)
+    return Retriever(np.array(item_ids), items, vocabulary, np.append(first, len(words)),
+                     np.repeat(np.arange(len(items)), [len(r) for r in rare])[order], np.array(needed),
+                     np.array([(2 * len(item) + SPARE_WORDS + 3) // 4 for item in items]))
 
 
 def retrievers(benchmark: DataFrame) -> list[Retriever]:
-    """The items of a table (item_id, text) in blocks of bounded size, all in one latent space."""
+    """The items of a table (item_id, text) in blocks of bounded size."""
     benchmark = benchmark.select("item_id", "text").filter("item_id is not null and text is not null")
-    rarity, space = latent_space(benchmark)
     blocks = benchmark.count() // BLOCK_ITEMS + 1
     out = []
     for block in range(blocks):
@@ -112,10 +88,7 @@ def retrievers(benchmark: DataFrame) -> list[Retriever]:
         words = list(_words(pa.array([r["text"] for r in rows], pa.string())))
         held = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
         if held:
-            latent = np.array([(rarity[f, None] * space[f]).sum(axis=0) for f in (_feature(words[i]) for i in held)])
-            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-            out.append(Retriever(rarity, space.any(axis=1), space, np.array([rows[i]["item_id"] for i in held]),
-                                 [words[i] for i in held], latent.astype(np.float32)))
+            out.append(_retriever([rows[i]["item_id"] for i in held], [words[i] for i in held]))
     return out
 
 
@@ -133,41 +106,46 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _near_items(model: Retriever, words: np.ndarray) -> list[tuple[int, int]]:
-    """(item, first word of the window) of every item's closest window, where that is close enough."""
-    feature = _feature(words)
-    weight = model.rarity[feature]
-    known = np.flatnonzero(model.known[feature])
-    if not len(known):
-        return []
-    steps = (len(words) - 1) // STEP + 1
-    at = known // STEP
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    latent = np.zeros((steps + 1, RANK), np.float32)
-    latent[at[first]] = np.add.reduceat(weight[known, None] * model.space[feature[known]], first, axis=0)
-    size = np.zeros(steps + 1, np.float32)
-    size[:steps] = np.add.reduceat(weight ** 2, np.arange(0, len(words), STEP))
-    latent, size = latent[:-1] + latent[1:], np.sqrt(size[:-1] + size[1:])
-    close = np.flatnonzero(np.linalg.norm(latent, axis=1) >= LEAST_COSINE * size)
-    if not len(close):
-        return []
-    cosine = latent[close] @ model.latent.T / np.maximum(size[close, None], 1e-9)
-    best = cosine.argmax(axis=0)
-    return [(i, int(close[best[i]]) * STEP) for i in np.flatnonzero(cosine.max(axis=0) >= LEAST_COSINE)]
+def _places(words: np.ndarray, model: Retriever) -> set[tuple[int, int]]:
+    """(item, number of the place) wherever a text has enough of an item's words looked up.
+
+    Places overlap by three of their four steps, so whatever spans up to three
+    steps lies whole in one of them.
+    """
+    out = set()
+    for low in range(0, len(words), STRETCH):
+        part = words[low:low + STRETCH + 4 * int(model.step.max())]
+        word = np.minimum(np.searchsorted(model.vocabulary, part), len(model.vocabulary) - 1)
+        at = np.flatnonzero(model.vocabulary[word] == part)
+        start, count = model.first[word[at]], model.first[word[at] + 1] - model.first[word[at]]
+        shift = np.repeat(start - np.cumsum(count) + count, count)
+        # Sorted by item, then by position.
+        hits = np.sort(model.holders[shift + np.arange(len(shift))] << 40 | np.repeat(at + low, count))
+        item, at = hits >> 40, hits & (1 << 40) - 1
+        last = np.arange(len(hits)) + model.needed[item] - 1
+        inside = np.flatnonzero(last < len(hits))
+        last = last[inside]
+        close = (item[last] == item[inside]) & (at[last] - at[inside] < 4 * model.step[item[inside]])
+        step = model.step[item[inside[close]]]
+        for i, begin, end in zip(item[inside[close]].tolist(), (at[inside[close]] // step).tolist(),
+                                 (at[last[close]] // step).tolist()):
+            out.update((i, place) for place in range(max(0, end - 3), begin + 1))
+    return out
 
 
 def _leaks_in(words: np.ndarray, model: Retriever) -> list[dict]:
-    """The items close to some window of a text that the word-by-word check confirms."""
-    out = []
-    for i, at in _near_items(model, words) if len(words) else []:
-        item = model.items[i]
-        place = words[max(0, at - len(item)):at + 2 * STEP + len(item)]
-        covered = common_subsequence(item, place) / len(item)
+    """The items that the word-by-word check confirms at some place of a text, with the best of all places."""
+    out: dict[int, dict] = {}
+    for i, place in sorted(_places(words, model)):
+        item, step = model.items[i], int(model.step[i])
+        part = words[place * step:(place + 4) * step]
+        covered = common_subsequence(item, part) / len(item)
         answer = item[-ANSWER_WORDS:]
-        answered = covered >= PARTLY and common_subsequence(answer, place) == len(answer)
+        answered = covered >= PARTLY and common_subsequence(answer, part) == len(answer)
         if covered >= COVERED or answered:
-            out.append({"item_id": int(model.item_ids[i]), "covered": covered, "answered": answered})
-    return out
+            best = out.setdefault(i, {"item_id": int(model.item_ids[i]), "covered": covered, "answered": answered})
+            best.update(covered=max(best["covered"], covered), answered=best["answered"] or answered)
+    return list(out.values())
 
 
 def _search(text: Column, model: Retriever) -> Column:

@@ -38,6 +38,17 @@ def test_planted_items_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc for doc, _ in planted}
 
 
+def test_copies_are_found_among_thousands_of_items(spark):
+    # Made-up passages; every document quotes one word for word.
+    rng = random.Random(4)
+    items = {i: made_up(rng, rng.randint(18, 50)) for i in range(4000)}
+    planted = {(doc, 20 * doc) for doc in range(200)}
+    rows = [(doc, f"{made_up(rng, 150)} {items[item]} {made_up(rng, 150)}") for doc, item in sorted(planted)]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame([*items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
+
+
 def test_common_subsequence_equals_table():
     rng = np.random.default_rng(1)
     for _ in range(200):
