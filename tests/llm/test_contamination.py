@@ -60,6 +60,21 @@ def test_common_subsequence_equals_table():
         assert common_subsequence(a, b) == table[-1, -1]
 
 
+def test_leak_behind_a_fragment_is_found(spark):
+    # Made-up passages; a fragment of each stands word for word before the whole one with changed words.
+    rng = random.Random(6)
+    items = {i: made_up(rng, rng.randint(30, 50)) for i in range(200)}
+    rows = []
+    for i, item in items.items():
+        words = item.split()
+        fragment = " ".join(words[:len(words) * 55 // 100])
+        words[2:-5:6] = ["reworded"] * len(words[2:-5:6])
+        rows.append((i, f"{made_up(rng, 50)} {fragment} {made_up(rng, 400)} {' '.join(words)} {made_up(rng, 50)}"))
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame([*items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
+
+
 def test_no_benchmark_drops_nothing(spark, odd_documents):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_leaks(odd_documents, empty).count() == 0
