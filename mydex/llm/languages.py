@@ -88,7 +88,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     def vectors(batches):
         for batch in batches:
             for low, high, data, offsets in text_slices(batch.column(0)):
-                counts = trigram_counts(data, offsets).astype(np.float16)
+                counts = np.log1p(trigram_counts(data, offsets)).astype(np.float16)    # raw ones can exceed its range
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in counts]),
                                                   batch.column(1).slice(low, high - low)], ["counts", "lang"])
 
@@ -98,7 +98,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     counts = np.array([np.frombuffer(r["counts"], np.float16) for r in rows], np.float32)
     own = np.array([r["lang"] for r in rows])
     rarity = np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32)
-    weights = unit_rows(np.log1p(counts) * rarity)
+    weights = unit_rows(counts * rarity)
     centroids, languages, lowest = [], [], []
     for language in sorted(set(own)):
         found = _clusters(weights[own == language], CENTROIDS)

@@ -34,6 +34,17 @@ def test_only_foreign_texts_are_dropped(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[0] <= 200}
 
 
+def test_long_runs_are_learned_from(spark):
+    # Made-up texts; one has more equal trigrams than a half-precision number can count.
+    rows = [(i, f"the cat and the dog number {i} sat there", "en") for i in range(40)]
+    rows += [(100 + i, f"der hund und die katze nummer {i} schliefen", "de") for i in range(40)]
+    rows += [(200, "the cat and the dog" + " " * 70_000 + "sat there", "en"), (201, "漢字漢字漢字", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.identified for r in identified(table, learn_languages(table)).collect()}
+    assert all(got[i].language == lang and 0 < got[i].score <= 1 for i, _, lang in rows if lang)
+    assert got[201].rejected
+
+
 def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert learn_languages(table) is None
