@@ -4,7 +4,9 @@ A text is the normalised TF-IDF vector of its letter trigrams, hashed into a
 fixed number of features.  Each language has a few centroids, found by
 clustering, because texts of one language differ by kind.  A text belongs to
 the language of the centroid with the highest cosine, unless it is farther
-from all of them than any text they were learned from could explain.
+from it than texts of that language with about as many trigrams are.  Pieces of
+the learned texts show how near short texts come; the farthest few texts do not
+count, as labels can be wrong and texts junk.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from mydex.llm.textbytes import LOWER, text_slices
 FEATURES = 4096
 CENTROIDS = 3                # per language
 LEARN_ROWS = 3000            # labelled texts the centroids are learned from, over all languages
-SLACK = 0.5                  # of the lowest cosine met in learning; below it a text is rejected
+SIZES = 13                   # classes of texts by the binary logarithm of their different trigrams
+PIECES = [3 << k for k in range(9)]     # bytes of the pieces cut from learned texts
+ODD = 0.02                   # share of a language's texts and pieces that may be odd, one at least
+ENOUGH = 20                  # texts and pieces that tell what is usual in a size class
+SLACK = 0.5                  # of the lowest usual cosine; below it a text is rejected
 UNKNOWN = "und"
 RESULT = "struct<language: string, score: double, rejected: boolean>"
 
@@ -31,7 +37,7 @@ LETTERS = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).a
 
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, unit centroids and, for each, its language and lowest accepted cosine."""
+    """Inverse document frequencies, unit centroids and, for each, its language and lowest accepted cosines by size."""
 
     rarity: np.ndarray
     centroids: np.ndarray
@@ -71,6 +77,23 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1)).astype(np.int64)
+
+
+def _lowest_accepted(cosine: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The lowest accepted cosine of each size class, from those of a language's texts and pieces.
+
+    A class with too few of them takes the value of the next smaller one, or of
+    the smallest that has enough; without any, all count together.
+    """
+    known = [k for k in range(SIZES) if np.count_nonzero(size == k) >= ENOUGH]
+    if not known:
+        return np.full(SIZES, SLACK * np.quantile(cosine, ODD, method="higher"))
+    lowest = {k: SLACK * np.quantile(cosine[size == k], ODD, method="higher") for k in known}
+    return np.array([lowest[max((x for x in known if x <= k), default=known[0])] for k in range(SIZES)])
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from a table (doc_id, text, lang); None where no text has a language.
 
@@ -89,10 +112,12 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
         for batch in batches:
             for low, high, data, offsets in text_slices(batch.column(0)):
                 counts = np.log1p(trigram_counts(data, offsets)).astype(np.float16)    # raw ones can exceed its range
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in counts]),
-                                                  batch.column(1).slice(low, high - low)], ["counts", "lang"])
+                pieces = [data[a + (b - a) // 3:b][:PIECES[-1]].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x.tobytes() for x in counts]), pa.array(pieces, pa.binary()),
+                     batch.column(1).slice(low, high - low)], ["counts", "piece", "lang"])
 
-    rows = chosen.select("text", "lang").mapInArrow(vectors, "counts binary, lang string").collect()
+    rows = chosen.select("text", "lang").mapInArrow(vectors, "counts binary, piece binary, lang string").collect()
     if not rows:
         return None
     counts = np.array([np.frombuffer(r["counts"], np.float16) for r in rows], np.float32)
@@ -102,10 +127,16 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     centroids, languages, lowest = [], [], []
     for language in sorted(set(own)):
         found = _clusters(weights[own == language], CENTROIDS)
-        cosine = (weights[own == language] @ found.T).max(axis=1)
+        cosine, size = [(weights[own == language] @ found.T).max(axis=1)], [_size_class(counts[own == language])]
+        for length in PIECES:
+            pieces = [r["piece"][:length] for r in rows if r["lang"] == language and len(r["piece"]) >= length]
+            for _, _, data, offsets in text_slices(pa.array(pieces, pa.binary())):
+                part = trigram_counts(data, offsets)
+                cosine.append((unit_rows(np.log1p(part) * rarity) @ found.T).max(axis=1))
+                size.append(_size_class(part))
         centroids.append(found)
         languages += [language] * len(found)
-        lowest += [SLACK * float(cosine.min())] * len(found)
+        lowest += [_lowest_accepted(np.concatenate(cosine), np.concatenate(size))] * len(found)
     return LanguageModel(rarity, np.concatenate(centroids).astype(np.float32), languages, np.array(lowest))
 
 
@@ -122,14 +153,17 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def nearest(texts: pa.Array) -> pa.Array:
-        model, place, score = shared.value, [np.empty(0, np.int64)], [np.empty(0)]
+        model, place, score, size = shared.value, [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0, np.int64)]
         for _, _, data, offsets in text_slices(texts):
-            cosine = unit_rows(np.log1p(trigram_counts(data, offsets)) * model.rarity) @ model.centroids.T
+            counts = trigram_counts(data, offsets)
+            cosine = unit_rows(np.log1p(counts) * model.rarity) @ model.centroids.T
             place.append(cosine.argmax(axis=1))
             score.append(cosine.max(axis=1))
+            size.append(_size_class(counts))
         place, score = np.concatenate(place), np.clip(np.concatenate(score).astype(np.float64), 0, 1)
+        lowest = model.lowest[place, np.concatenate(size)]
         return pa.StructArray.from_arrays(
-            [pa.array(model.languages).take(pa.array(place)), pa.array(score), pa.array(score < model.lowest[place])],
+            [pa.array(model.languages).take(pa.array(place)), pa.array(score), pa.array(score < lowest)],
             ["language", "score", "rejected"])
 
     identify = F.arrow_udf(nearest, RESULT)

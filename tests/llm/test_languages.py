@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 
 from mydex.llm.languages import document_languages, drop_unknown_languages, identified, learn_languages
 
@@ -34,6 +35,26 @@ def test_only_foreign_texts_are_dropped(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[0] <= 200}
 
 
+def test_other_latin_languages_are_rejected_despite_odd_labels(spark):
+    # Labelled texts of the test data, odd words made up for the test, and a sentence in languages without a label.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang").filter("doc_id % 4 = 0")
+    foreign = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+        "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine "
+        "karşı kardeşlik zihniyeti ile hareket etmelidirler.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i "
+        "sumieniem i powinni postępować wobec innych w duchu braterstwa."]
+    words = ["zqxwv", "kjqy", "wvvzk", "xjxjq", "qpqgw", "ykzzj"]
+    odd = [(-1 - i, word, lang) for i, (word, lang) in enumerate(product(words, ("en", "de", "fr", "es")))]
+    model = learn_languages(texts.union(spark.createDataFrame(odd, texts.schema)))
+    table = spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string")
+    assert [r.identified.rejected for r in identified(table, model).collect()] == [True] * len(foreign)
+    own = identified(texts.filter("lang is not null and length(text) > 3"), model)
+    assert own.filter("identified.rejected").count() <= 0.002 * own.count()
+
+
 def test_long_runs_are_learned_from(spark):
     # Made-up texts; one has more equal trigrams than a half-precision number can count.
     rows = [(i, f"the cat and the dog number {i} sat there", "en") for i in range(40)]
