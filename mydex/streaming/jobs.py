@@ -76,14 +76,14 @@ def dedup_deliveries(spark: SparkSession, source: str, out: str, checkpoint: str
 
 def _incremental_marts(spark: SparkSession, source: str, state: str, checkpoint: str,
                        rules: DataFrame, aliases: DataFrame, pattern: str | None = None,
-                       months: bool = True) -> None:
+                       orders: bool = True) -> None:
     """Fold every micro-batch of new deliveries into the incremental mart state.
 
     Deliveries whose payload cannot be read go to the ``quarantine`` table beside it.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_version(spark, envelopes.quarantined_payloads(batch), f"{state}/quarantine", batch_id)
-        incremental.apply_batch(spark, state, batch_id, batch, rules, aliases, months)
+        incremental.apply_batch(spark, state, batch_id, batch, rules, aliases, orders)
 
     run_until_caught_up(submission_stream(spark, source, pattern).writeStream.foreachBatch(on_batch)
                         .option("checkpointLocation", checkpoint))
