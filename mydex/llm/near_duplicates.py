@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mydex.llm.partials import SCHEMA as PARTIAL_SCHEMA
 from mydex.llm.partials import as_blocks, summed
-from mydex.llm.textbytes import LOWER, mix, shingle_hashes, text_slices, word_hashes, word_spans
+from mydex.llm.textbytes import LOWER, mix, shingle_hashes, shingle_sets, text_slices, word_hashes, word_spans
 from mydex.operators.components import connected_components
 from mydex.session import scratch_path
 
@@ -39,17 +39,6 @@ BLOCK_SHINGLES = 1_000_000   # shingles of one side of a block comparison,
 BLOCK_DOCUMENTS = 3000       # and documents, on average
 
 
-def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    for _, _, data, offsets in text_slices(column):
-        data = LOWER[data]
-        start, end, first = word_spans(data, offsets)
-        hashes, bounds = shingle_hashes(word_hashes(data, start, end), first, words)
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            run = np.sort(hashes[a:b])
-            yield run[np.concatenate([[True], run[1:] != run[:-1]])] if len(run) else run
-
-
 def frequency_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
     """How much more often than usual the shingles of each hash cell occur, in powers of two.
 
@@ -85,7 +74,7 @@ def shingle_features(documents: DataFrame, levels: np.ndarray, words: int = WORD
         levels = shared.value
         for batch in batches:
             n, usual, one, two, index, small = [], [], [], [], [], []
-            for s in _sets(batch.column(1), words):
+            for s in shingle_sets(batch.column(1), words):
                 size = len(s)
                 n.append(size)
                 one.append(s.sum(dtype=np.uint64))
@@ -249,7 +238,7 @@ def verified_links(documents: DataFrame, members: DataFrame, words: int = WORDS,
         take = table.take(order)
         text = take.column("text").combine_chunks()
         root, links = _link_block(take.column("own").to_numpy(), ids, take.column("copies").to_numpy(),
-                                  list(_sets(text, words)), percent)
+                                  list(shingle_sets(text, words)), percent)
         return pa.table({"doc_id": ids, "root": root, "n_links": links.astype(np.int64)})
 
     return texts.groupBy("root", "low", "high").applyInArrow(compare, "doc_id long, root long, n_links long")

@@ -110,3 +110,14 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
         out[first[i]], keep[first[i]] = mix(h)[0], True
     counts = np.where(n_words >= size, n_words - size + 1, np.minimum(n_words, 1))
     return out[keep], np.concatenate([[0], np.cumsum(counts)])
+
+
+def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of the runs of ``words`` words of each text, A-Z lower-cased."""
+    for _, _, data, offsets in text_slices(column):
+        data = LOWER[data]
+        start, end, first = word_spans(data, offsets)
+        hashes, bounds = shingle_hashes(word_hashes(data, start, end), first, words)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            run = np.sort(hashes[a:b])
+            yield run[np.concatenate([[True], run[1:] != run[:-1]])] if len(run) else run
