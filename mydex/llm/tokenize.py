@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,8 +23,6 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 MAX_WORDS = 400_000          # words a worker remembers before it starts anew
 WORD_END = "</w>"
-# A full stop or comma between a letter or digit and a blank: a token of its own in any case, so it is split off first.
-CLOSING_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n]|\Z)")
 SLICE_BYTES = 1_000_000
 
 
@@ -39,6 +38,7 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
+        self.closing_marks = closing_marks(self.tokenizer)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
@@ -93,7 +93,7 @@ class WordIds(dict):
         """(ids, bounds): text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``, the end id last; null is empty."""
         if len(self) > MAX_WORDS:
             self.forget()
-        words = [CLOSING_MARK.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
+        words = [self.closing_marks.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
         self._learn()
         length = self.lengths[numbers]
@@ -104,6 +104,22 @@ class WordIds(dict):
         return ids, bounds + np.arange(len(bounds))
 
 
+def closing_marks(tokenizer: Tokenizer) -> re.Pattern:
+    """Full stops and commas between a letter or digit and a blank, which are tokens of their own.
+
+    Letters that the tokenizer's normaliser turns into a letter and a mark
+    aren't meant: such a mark joins the full stop.  All letters are normalised
+    in one text; should they not come back one by one, nothing matches.
+    """
+    letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum()]
+    text = " ".join(letters)
+    normal = (tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text).split(" ")
+    if len(normal) != len(letters):
+        return re.compile(r"(?!)")
+    marked = "".join(c for c, n in zip(letters, normal) if not n[-1:].isalnum())
+    return re.compile(rf"[.,](?<=[^\W_{marked}][.,])(?=[ \n]|\Z)")
+
+
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
     """The worker's encoder of a tokenizer file."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mydex.llm import packing, token_files, word_pieces
-from mydex.llm.tokenize import default_tokenizer
+from mydex.llm.tokenize import default_tokenizer, word_ids
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,15 @@ def test_document_piece_counts(odd_documents):
     want = {(r.doc_id, len((r.text or "").split()), sum(counter[w] for w in (r.text or "").split()))
             for r in odd_documents.collect()}
     assert {tuple(r) for r in word_pieces.piece_counts(odd_documents, path).collect()} == want
+
+
+def test_ids_after_every_letter_equal_the_library():
+    """Each letter and digit of Unicode before a full stop and a comma, within made-up words."""
+    encoder = word_ids(default_tokenizer())
+    letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum()]
+    texts = [f"{c}. a{c}, {c}{c}." for c in letters]
+    want = Tokenizer.from_file(default_tokenizer()).encode_batch(texts, add_special_tokens=False)
+    for i in range(0, len(texts), 10_000):
+        ids, bounds = encoder.encode(texts[i:i + 10_000])
+        for k in range(len(bounds) - 1):
+            assert ids[bounds[k]:bounds[k + 1]].tolist() == [*want[i + k].ids, 1], texts[i + k]
