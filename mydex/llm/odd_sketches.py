@@ -204,14 +204,15 @@ def joining_links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
-def _in_blocks(members: DataFrame, weight: Column, limit: int, work: Callable[[pa.Table], pa.RecordBatch],
-               schema: str) -> DataFrame:
-    """``work`` on every two blocks of each bucket."""
+def _in_blocks(members: DataFrame, weight: str | int, limit: int, contents: DataFrame,
+               work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """``work`` on every two blocks of each bucket; the contents join once the narrow rows are dealt."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
             yield work(table)
 
-    return grouped(dealt(members, "key", "doc_id", weight, limit), "key").mapInArrow(run, schema)
+    blocks = dealt(members, "key", "doc_id", F.lit(weight) if isinstance(weight, int) else F.col(weight), limit)
+    return grouped(blocks.join(contents, "doc_id"), "key").mapInArrow(run, schema)
 
 
 def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -255,22 +256,23 @@ def sketched_components(documents: DataFrame, words: int = WORDS, percent: int =
     components = connected_components(spark.read.parquet(f"{path}/links/0"))
 
     flips = most_flips(percent)
-    apart = _apart(members, components).join(sets.select("doc_id", "sketch"), "doc_id")
+    apart = _apart(members, components)
     names = ["key", "doc_id", "part"]
 
     def near(table: pa.Table) -> pa.RecordBatch:
         found = sift(table, flips)
         return pa.RecordBatch.from_arrays([pa.array(table.column(c).to_numpy()[found]) for c in names], names)
 
-    (_in_blocks(apart, F.lit(1), BLOCK_DOCUMENTS, near, "key long, doc_id long, part long").distinct()
-     .write.parquet(f"{path}/sifted"))
+    (_in_blocks(apart, 1, BLOCK_DOCUMENTS, sets.select("doc_id", "sketch"), near, "key long, doc_id long, part long")
+     .distinct().write.parquet(f"{path}/sifted"))
     sifted = spark.read.parquet(f"{path}/sifted")
     shingles = full_sets(documents, sifted, f"{path}/near-others", words)
 
     def link(table: pa.Table) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(side) for side in joining_links(table, percent)], ["a", "b"])
 
-    (_in_blocks(sifted.join(shingles, "doc_id"), F.size("shingles"), BLOCK_SHINGLES, link, "a long, b long")
+    weighed = sifted.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    (_in_blocks(weighed, "n_shingles", BLOCK_SHINGLES, shingles, link, "a long, b long")
      .write.parquet(f"{path}/links/1"))
 
     linked = connected_components(spark.read.parquet(f"{path}/links/0", f"{path}/links/1"))
