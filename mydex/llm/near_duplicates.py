@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mydex.llm.partials import SCHEMA as PARTIAL_SCHEMA
@@ -35,8 +35,12 @@ WORDS = 5
 PERCENT = 80
 SKETCH_CELLS = 1 << 20       # counters of shingle frequency; 1 MB is sent to the tasks
 SMALL_SET = 12               # larger sets have too many subsets to be worth counting
+INDEX_SHARE = 10             # similar sets share at least a tenth of the smaller one in the index
 BLOCK_SHINGLES = 1_000_000   # shingles of one side of a block comparison,
 BLOCK_DOCUMENTS = 3000       # and documents, on average
+STRIP = 512                  # documents compared with a block at a time
+LIST_COLUMNS = 1024          # long inverted lists multiplied at a time
+LISTED = 1 << 22             # entries of short inverted lists read at a time
 
 
 def frequency_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
@@ -66,32 +70,30 @@ def frequency_levels(documents: DataFrame, words: int = WORDS) -> np.ndarray:
 
 def shingle_features(documents: DataFrame, levels: np.ndarray, words: int = WORDS,
                      percent: int = PERCENT) -> DataFrame:
-    """Per document: set size, how many of its shingles are of level 0, a 128-bit signature, the
-    shingles to index, and small sets whole."""
+    """Per document: set size, a 128-bit signature, the shingles to index, and small sets whole."""
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = shared.value
         for batch in batches:
-            n, usual, one, two, index, small = [], [], [], [], [], []
+            n, one, two, index, small = [], [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 size = len(s)
                 n.append(size)
                 one.append(s.sum(dtype=np.uint64))
                 two.append(mix(s).sum(dtype=np.uint64))
-                kept = size - (percent * size + 99) // 100 + 1 if size else 0
+                kept = size - (percent * size + 99) // 100 + max(1, size // INDEX_SHARE) if size else 0
                 level = levels[s & np.uint64(SKETCH_CELLS - 1)]
-                usual.append(int((level == 0).sum()))
                 index.append((s[np.argsort(level, kind="stable")] if level.any() else s)[:kept].view(np.int64))
                 small.append(s.view(np.int64) if size <= SMALL_SET else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(usual, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
                  pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(index, pa.list_(pa.int64())),
                  pa.array(small, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "n_usual", "sig_a", "sig_b", "indexed", "small"])
+                ["doc_id", "n_shingles", "sig_a", "sig_b", "indexed", "small"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        features, "doc_id long, n_shingles long, n_usual long, sig_a long, sig_b long, indexed array<long>, small array<long>")
+        features, "doc_id long, n_shingles long, sig_a long, sig_b long, indexed array<long>, small array<long>")
 
 
 def subset_sizes(n: int, percent: int = PERCENT) -> list[int]:
@@ -140,25 +142,20 @@ def shared_keys(sets: DataFrame, boundary: int, percent: int = PERCENT) -> DataF
     large = sets.filter(F.col("n_shingles") * 100 >= percent * (boundary + 1))
     keys = (large.select("doc_id", F.explode("indexed").alias("key"))
             .unionByName(_subset_keys(sets.filter(F.col("n_shingles") <= boundary), percent)))
-    same_key = Window.partitionBy("key").orderBy("doc_id")
-    return (keys.select("doc_id", "key", F.lag("doc_id").over(same_key).alias("before"),
-                        F.lead("doc_id").over(same_key).alias("after"))
-            .filter("before is not null or after is not null").select("doc_id", "key"))
+    ends = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return keys.join(ends.filter("low < high").select("key"), "key").select("doc_id", "key")
 
 
-def plausible_documents(sets: DataFrame, keys: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
+def plausible_documents(sets: DataFrame, keys: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id of the documents that share enough of their index to be similar to any other.
 
-    The indexed shingles of usual frequency are those of the lowest hashes, a
-    random sample of the set.  A document that is similar to another lacks at
-    most ``100 - percent`` of its shingles there, so its sample shares its
-    part of the rest.  The bound lies six standard deviations below that;
-    documents that only quote a common passage fall short of it.
+    All sets are indexed in one order and from the front.  An index that is
+    longer by ``k`` shingles than one in common asks for has ``k`` more in
+    common with that of a similar set, so a document with fewer has no link;
+    most of those only quote a passage that others quote too.
     """
-    index = F.size("indexed")
-    least = (index * (1 - F.col("n_shingles") * (100 - percent) / 100 / F.col("n_usual"))
-             - 3 * F.sqrt(index))
-    least = F.when((F.col("n_shingles") <= boundary) | (F.col("n_usual") < index), F.lit(1)).otherwise(least)
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)
+    least = F.greatest(F.lit(1), F.floor(smallest / INDEX_SHARE))
     shared = keys.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
     return (sets.select("doc_id", least.alias("least")).join(shared, "doc_id")
             .filter("shared >= least").select("doc_id"))
@@ -170,50 +167,69 @@ def candidate_links(keys: DataFrame) -> DataFrame:
     return keys.join(least, "key").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many elements each pair of sets has in common.
+def _links(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the sets ``rows`` are similar to which of ``columns``.
 
-    Long inverted lists are added up as matrix products, short ones one by one.
+    Overlaps are counted for a strip of rows at a time.  Long inverted lists
+    are added up as matrix products, short ones entry by entry.
     """
-    m = len(sets)
-    owner = np.repeat(np.arange(m), [len(s) for s in sets])
+    m, size = len(sets), np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(m), size)
     _, entry, length = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    out = np.zeros((m, m), np.float32)
+    member, start = owner[np.argsort(entry, kind="stable")], np.cumsum(length) - length
     long = length > max(8, m // 16)
     rank = np.cumsum(long) - 1
-    own, col = owner[long[entry]], rank[entry[long[entry]]]
-    for low in range(0, int(long.sum()), 2048):
-        part = (col >= low) & (col < low + 2048)
-        held = np.zeros((m, 2048), np.float32)
-        held[own[part], col[part] - low] = 1
-        out += held @ held.T
-    short = ~long[entry] & (length[entry] > 1)
-    own, entry = owner[short], entry[short]
-    order = np.argsort(entry, kind="stable")
-    own, entry = own[order], entry[order]
-    for gap in range(1, int(length[entry].max()) if len(entry) else 0):
-        same = entry[gap:] == entry[:-gap]
-        a, b = own[:-gap][same], own[gap:][same]
-        np.add.at(out, (a, b), 1)
-        np.add.at(out, (b, a), 1)
+    listed = long[entry]
+    own, column = owner[listed], rank[entry[listed]]
+    begin = np.cumsum(size) - size
+    out = np.zeros((len(rows), len(columns)), bool)
+    for at in range(0, len(rows), STRIP):
+        strip = rows[at:at + STRIP]
+        shared = np.zeros((len(strip), len(columns)), np.int64)
+        for low in range(0, int(long.sum()), LIST_COLUMNS):
+            part = (column >= low) & (column < low + LIST_COLUMNS)
+            held = np.zeros((m, LIST_COLUMNS), np.float32)
+            held[own[part], column[part] - low] = 1
+            shared += (held[strip] @ held[columns].T).astype(np.int64)
+        mine = np.concatenate([entry[begin[i]:begin[i] + size[i]] for i in strip])
+        row = np.repeat(np.arange(len(strip)), size[strip])
+        short = ~long[mine] & (length[mine] > 1)
+        mine, row = mine[short], row[short]
+        counts = np.zeros(len(strip) * m, np.int64)
+        for part in np.split(np.arange(len(mine)), np.flatnonzero(np.diff(np.cumsum(length[mine]) // LISTED)) + 1):
+            lists = length[mine[part]]
+            place = np.repeat(start[mine[part]] - np.cumsum(lists) + lists, lists) + np.arange(lists.sum())
+            counts += np.bincount(np.repeat(row[part], lists) * m + member[place], minlength=len(counts))
+        shared += counts.reshape(len(strip), m)[:, columns]
+        out[at:at + STRIP] = 100 * shared >= percent * (size[strip][:, None] + size[columns][None, :] - shared)
+        out[at:at + STRIP] &= strip[:, None] != columns[None, :]
     return out
 
 
 def _link_block(sides: np.ndarray, ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
                 percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each document of a block: the smallest one it is connected with, and how many it links to."""
-    sizes = np.array([len(s) for s in sets], np.float32)
-    shared = _overlaps(sets)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    np.fill_diagonal(linked, False)
-    if (sides != sides[0]).any():
-        linked &= sides[:, None] != sides[None, :]
-    root = np.arange(len(ids), dtype=np.int32)
+    """For each document of a block: the smallest one it is connected with, and how many it links to.
+
+    Of two sides only links from one to the other count.
+    """
+    m, other = len(ids), sides != sides[0]
+    rows, columns = (np.flatnonzero(~other), np.flatnonzero(other)) if other.any() else (np.arange(m), np.arange(m))
+    linked = _links(sets, rows, columns, percent)
+    links, root = np.zeros(m, np.int64), np.arange(m)
+    for at in range(0, len(rows), STRIP):
+        part, strip = linked[at:at + STRIP], rows[at:at + STRIP]
+        links[strip] = part @ copies[columns]
+        if other.any():
+            links[columns] += copies[strip] @ part
     while True:
-        low = np.minimum(root, np.where(linked, root[None, :], np.int32(len(ids))).min(axis=1))
+        low = root.copy()
+        for at in range(0, len(rows), STRIP):
+            part, strip = linked[at:at + STRIP], rows[at:at + STRIP]
+            low[strip] = np.minimum(low[strip], np.where(part, root[columns][None, :], m).min(axis=1))
+            low[columns] = np.minimum(low[columns], np.where(part, root[strip][:, None], m).min(axis=0))
         low = low[low]
         if (low == root).all():
-            return ids[root], linked @ copies
+            return ids[root], links
         root = low
 
 
@@ -265,12 +281,12 @@ def near_duplicate_components(documents: DataFrame, words: int = WORDS, percent:
      .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
 
-    sets = features.select("doc_id", "n_shingles", "n_usual", "indexed", "small").join(
+    sets = features.select("doc_id", "n_shingles", "indexed", "small").join(
         classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     boundary = small_set_boundary(sets, percent)
     shared_keys(sets, boundary, percent).write.parquet(f"{path}/keys")
     keys = spark.read.parquet(f"{path}/keys")
-    keys = keys.join(plausible_documents(sets.drop("small"), keys, boundary, percent), "doc_id", "left_semi")
+    keys = keys.join(plausible_documents(sets.drop("small"), keys, percent), "doc_id", "left_semi")
     groups = connected_components(candidate_links(keys))
     members = groups.withColumnRenamed("node", "doc_id").join(
         classes.select(F.col("first").alias("doc_id"), "n_shingles", "copies"), "doc_id")

@@ -7,8 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK = 1 << 16
+LANES = 256                  # partial sums per block that are left for the last step
 SCHEMA = "block int, values binary"
 
 
@@ -22,9 +24,10 @@ def as_blocks(total: np.ndarray) -> pa.RecordBatch:
 def summed(partials: DataFrame, size: int, dtype) -> np.ndarray:
     """The sum over all partitions of arrays sent as blocks.
 
-    Each block is added up in one task as its rows stream by, so memory does
-    not depend on the number of partitions; the driver receives one array of
-    the given fixed size.
+    Each block is added up in up to ``LANES`` tasks, each with its part of the
+    partitions, and then their sums in one.  Rows stream by, so memory does not
+    depend on the number of partitions; the driver receives one array of the
+    given fixed size.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -40,7 +43,9 @@ def summed(partials: DataFrame, size: int, dtype) -> np.ndarray:
             ["block", "values"])
 
     out = np.zeros(size, dtype)
-    for row in partials.repartition("block").mapInArrow(add, SCHEMA).collect():
+    lanes = (partials.withColumn("lane", F.spark_partition_id() % LANES).repartition("block", "lane")
+             .select("block", "values").mapInArrow(add, SCHEMA))
+    for row in lanes.repartition("block").mapInArrow(add, SCHEMA).collect():
         values = np.frombuffer(bytes(row["values"]), dtype)
         out[row["block"] * BLOCK:row["block"] * BLOCK + len(values)] += values
     return out

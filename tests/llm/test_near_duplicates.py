@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
+
+from mydex.llm import near_duplicates
 from mydex.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 
 ASCII_LOWER = {i: i + 32 for i in range(65, 91)}
@@ -51,3 +55,20 @@ def test_one_of_each_component_stays(spark, odd_documents):
 
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_DOCUMENTS": 6, "STRIP": 4, "LIST_COLUMNS": 3, "LISTED": 5}])
+def test_texts_around_a_common_passage(spark, monkeypatch, limits):
+    """Made-up texts that quote a passage at any length, next to near copies of them."""
+    for name, value in limits.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for i in range(50):
+        words = [f"t{i}x{k}" for k in range(rng.choice((3, 12, 15, 40)))] + passage[:rng.choice((0, 30, 60))]
+        texts += [words, [*words[:-1], "end"], words[rng.randrange(4):]]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert {tuple(r) for r in got.collect()} == expected(rows)
