@@ -93,9 +93,12 @@ def stem_of(file_name) -> Column:
     return F.substring_index(base, ".json", 1)
 
 
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def number_or_null(c) -> Column:
-    """Numeric text as a double; text that is not a number becomes null."""
-    return _col(c).try_cast("double")
+    """Decimal text as a double; anything else (``10d``, ``NaN``, ``Infinity``) becomes null."""
+    return F.when(_col(c).cast("string").rlike(NUMBER), _col(c).try_cast("double"))
 
 
 def parse_created(c) -> Column:

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from mydex.functions.columns import proposal_of, scheme_of, stem_of
 
-# A bare JSON number, after any text without one; strings are skipped as a whole.
-BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A JSON number outside strings, after any text without one; strings are skipped as a whole.
+BARE_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,\]}])')
+# A string that begins with a bracket, as an element of a list.
+LIST_LIKE_TEXT = r'[\[,]\s*"\['
 
-PAYLOAD_SCHEMA = "struct<data: array<string>>"
+# The payload is read as the first element of a list that a mark ends.  Text after the object moves the mark away.
+END = '{"_end":true}'
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def proposal_of_file(file_name) -> Column:
@@ -25,11 +30,19 @@ def proposal_of_file(file_name) -> Column:
     return proposal_of(F.col(file_name) if isinstance(file_name, str) else file_name)
 
 
+def _read_payload(payload: Column, fields: str) -> Column:
+    """The payload and the end mark as structs of ``fields``."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(f",{END}]")), f"array<struct<{fields}_end: boolean>>", STRICT)
+
+
+def _is_whole(read: Column) -> Column:
+    """Whether a payload was one JSON object and nothing else."""
+    return F.coalesce((F.size(read) == 2) & F.get(read, 0).isNotNull() & F.get(read, 1)["_end"], F.lit(False))
+
+
 def is_valid_payload(payload: Column) -> Column:
     """True when the payload is one JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    closed = F.endswith(F.rtrim(F.translate(payload, "\t\n\r", "   ")), F.lit("}"))
-    return F.json_object_keys(payload).isNotNull() & F.coalesce(alone & closed, F.lit(False))
+    return F.get(F.transform(F.array(_read_payload(payload, "")), _is_whole), 0)
 
 
 def quote_numbers(payload: Column) -> Column:
@@ -38,29 +51,37 @@ def quote_numbers(payload: Column) -> Column:
 
 
 def payload_groups(payload: Column) -> Column:
-    """``data`` as array<array<string>>; non-list elements become null."""
-    data = F.from_json(payload, PAYLOAD_SCHEMA)["data"]
-    return F.transform(F.coalesce(data, F.array().cast("array<string>")),
-                       lambda g: F.from_json(g, "array<string>"))
+    """``data`` as array<array<string>>: other elements than lists are null, and an invalid payload is.
 
+    The payload is read once.  Reading turns a list and a string with the same
+    letters into the same text, so payloads with a string like that are looked
+    at again for the types.
+    """
+    elements = F.try_variant_get(F.try_parse_json(payload), "$.data", "array<variant>")
+    strings = F.when(payload.contains('"[') & payload.rlike(LIST_LIKE_TEXT),
+                     F.transform(elements, lambda e: F.schema_of_variant(e) == "STRING"))
+
+    def groups(p: Column) -> Column:
+        def group(text: Column, i: Column) -> Column:
+            is_list = F.startswith(text, F.lit("[")) & ~F.coalesce(F.get(p["strings"], i), F.lit(False))
+            return F.when(is_list, F.from_json(text, "array<string>"))
+        data = F.coalesce(F.get(p["read"], 0)["data"], F.array().cast("array<string>"))
+        return F.when(_is_whole(p["read"]), F.transform(data, group))
 
-def with_envelope(deliveries: DataFrame) -> DataFrame:
-    """Add proposal, stem, valid and groups (null groups when invalid)."""
-    valid = is_valid_payload(F.col("payload"))
-    return (deliveries
-            .withColumn("proposal", proposal_of("file_name"))
-            .withColumn("stem", stem_of("file_name"))
-            .withColumn("valid", valid)
-            .withColumn("groups", F.when(F.col("valid"), payload_groups(F.col("payload")))))
+    read = F.struct(_read_payload(payload, "data: array<string>, ").alias("read"), strings.alias("strings"))
+    return F.get(F.transform(F.array(read), groups), 0)
 
 
 def valid_envelopes(deliveries: DataFrame, number_text: bool = False) -> DataFrame:
-    """Envelopes whose payload parses, with their groups; ``number_text`` keeps numbers as they are written."""
+    """Envelopes whose payload parses, with their groups; ``number_text`` keeps numbers as they are written.
+
+    Exploding the one-element list drops invalid payloads without reading the others twice.
+    """
     payload = quote_numbers(F.col("payload")) if number_text else F.col("payload")
-    return (deliveries.filter(is_valid_payload(F.col("payload")))
-            .withColumns({"proposal": proposal_of("file_name"), "stem": stem_of("file_name"),
-                          "valid": F.lit(True), "groups": payload_groups(payload)})
-            .drop("payload"))
+    return deliveries.select(
+        *[c for c in deliveries.columns if c != "payload"], proposal_of("file_name").alias("proposal"),
+        stem_of("file_name").alias("stem"),
+        F.explode(F.filter(F.array(payload_groups(payload)), lambda g: g.isNotNull())).alias("groups"))
 
 
 def parse_submissions(deliveries: DataFrame) -> DataFrame:
@@ -70,10 +91,10 @@ def parse_submissions(deliveries: DataFrame) -> DataFrame:
     n_records the records inside list groups; all three are null when the
     payload is not a JSON object.
     """
-    env = with_envelope(deliveries)
     groups = F.col("groups")
-    return env.select(
-        "sub_id", "proposal", "stem", "user_ref", "create_at", "valid",
+    return deliveries.withColumn("groups", payload_groups(F.col("payload"))).select(
+        "sub_id", proposal_of("file_name").alias("proposal"), stem_of("file_name").alias("stem"), "user_ref",
+        "create_at", groups.isNotNull().alias("valid"),
         F.size(F.filter(groups, lambda g: g.isNotNull())).cast("int").alias("n_groups"),
         F.aggregate(groups, F.lit(0), lambda acc, g: acc + F.coalesce(F.size(g), F.lit(0)))
         .cast("int").alias("n_records"),

@@ -71,7 +71,8 @@ def _field_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         occurrences, submissions = Counter(), Counter()
         for payload in batch["payload"]:
             here = Counter()
-            for group in parse(payload).get("data") or []:
+            data = parse(payload).get("data")
+            for group in data if isinstance(data, list) else []:
                 for record in group if isinstance(group, list) else []:
                     if isinstance(record, dict):
                         scheme = scheme_of(record)
