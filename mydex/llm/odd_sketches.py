@@ -249,10 +249,8 @@ def sketched_components(documents: DataFrame, words: int = WORDS, percent: int =
     sets = features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     members = buckets(sets, path)
-    centre_pairs(members, sets, percent).write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
-    confirmed(pairs, full_sets(documents, wanted, f"{path}/near-centres", words), percent).write.parquet(f"{path}/links/0")
+    shingles = full_sets(documents, members, f"{path}/shingles", words)
+    confirmed(centre_pairs(members, sets, percent), shingles, percent).write.parquet(f"{path}/links/0")
     components = connected_components(spark.read.parquet(f"{path}/links/0"))
 
     flips = most_flips(percent)
@@ -266,7 +264,6 @@ def sketched_components(documents: DataFrame, words: int = WORDS, percent: int =
     (_in_blocks(apart, 1, BLOCK_DOCUMENTS, sets.select("doc_id", "sketch"), near, "key long, doc_id long, part long")
      .distinct().write.parquet(f"{path}/sifted"))
     sifted = spark.read.parquet(f"{path}/sifted")
-    shingles = full_sets(documents, sifted, f"{path}/near-others", words)
 
     def link(table: pa.Table) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(side) for side in joining_links(table, percent)], ["a", "b"])
