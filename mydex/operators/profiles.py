@@ -77,3 +77,29 @@ def latest_user_profile(envelopes: DataFrame) -> DataFrame:
               .groupBy("user_ref")
               .agg(F.max_by(F.struct("sub_id", "profile"), order).alias("best")))
     return picked.select("user_ref", "best.sub_id", "best.profile.*")
+
+
+# What is left of a profile once email, name and phone number, which identify a person alone, are taken out.
+SHARED_ATTRIBUTES = ["user_gender", "user_birth", "user_region", "user_installed_app", "user_device_model",
+                     "user_mobile_carrier"]
+SMALL_GROUP = 5
+
+
+def reidentification_risk(profiles: DataFrame) -> DataFrame:
+    """Per set of attributes: groups of users with equal values, users alone in theirs and users in small ones.
+
+    Takes one profile per user.  Null equals null and differs from ''.  Users
+    with the same whole profile are counted first, so the groups of all 63 sets
+    are added up from distinct profiles.
+    """
+    names, n = SHARED_ATTRIBUTES, len(SHARED_ATTRIBUTES)
+    subsets = [([c for i, c in enumerate(names) if not left_out >> (n - 1 - i) & 1], left_out)
+               for left_out in range(2 ** n - 1)]
+    groups = (profiles.groupBy(*names).agg(F.count(F.lit(1)).alias("same"))
+              .cube(*names).agg(F.sum("same").alias("users"), F.grouping_id().alias("left_out")))
+    counted = groups.groupBy("left_out").agg(
+        F.count(F.lit(1)).alias("groups"), F.count_if(F.col("users") == 1).alias("unique_users"),
+        F.sum(F.when(F.col("users") < SMALL_GROUP, F.col("users"))).alias("small_users"))
+    sets = profiles.sparkSession.createDataFrame([(",".join(c), i) for c, i in subsets], "attributes string, left_out long")
+    return sets.join(counted, "left_out", "left").select(
+        "attributes", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("groups", "unique_users", "small_users")])

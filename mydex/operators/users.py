@@ -85,3 +85,31 @@ def user_timeline(timeline: DataFrame) -> DataFrame:
     gap = F.date_diff("day", F.lag("day").over(Window.partitionBy("user_id").orderBy("day")))
     return (timeline.join(days.withColumn("gap_days", gap), ["user_id", "day"])
             .select("user_id", "day", "kind", "title", "amount", "gap_days"))
+
+
+def bank_balance_history(bank: DataFrame) -> DataFrame:
+    """Per user, currency and month: the accounts seen so far and the sum of their latest balances.
+
+    Takes flattened bank rows.  An account counts from the month of its first
+    transaction to the last month in which its user has one in any currency.
+    Transactions are brought down to one balance per account and month first;
+    of several at one moment the greatest balance counts.
+    """
+    t = F.col("transaction_time")
+    time = (F.when(t.rlike(r"^\d{13}$"), F.timestamp_millis(t.try_cast("long")))
+            .when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
+    account = ["user_id", "account_company_code", "account_number", "currency"]
+    ends = (bank.filter((F.col("data_category") == "Transactions") & (F.col("user_id") != "") & (F.col("account_number") != ""))
+            .select(*account[:3], F.upper("transaction_currency").alias("currency"), time.alias("time"),
+                    number_or_null("transaction_balance").alias("balance"))
+            .filter(F.col("time").isNotNull() & F.col("balance").isNotNull())
+            .groupBy(*account, F.to_date(F.date_trunc("month", "time")).alias("from"))
+            .agg(F.max(F.struct("time", "balance")).alias("last")))
+    until = ends.groupBy("user_id").agg(F.max("from").alias("until"))
+    following = F.add_months(F.lead("from").over(Window.partitionBy(*account).orderBy("from")), -1)
+    months = F.explode(F.expr("sequence(from, to, interval 1 month)"))
+    return (ends.withColumn("_to", following).join(until, "user_id")
+            .withColumn("to", F.coalesce("_to", "until"))
+            .select("user_id", "currency", months.alias("month"), F.col("last.balance").alias("balance"))
+            .groupBy("user_id", "currency", F.date_format("month", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("accounts"), F.sum("balance").alias("balance")))

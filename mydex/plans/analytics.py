@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from mydex.operators import analytics as A
 from mydex.operators import domains, envelopes, marts, profiles, shopping
 from mydex.plans.convert import envelope_records, records_of
-from mydex.plans.shopping import envelopes_of, lines_of, stages_of
+from mydex.plans.shopping import envelopes_of, items_of, kept_lines_of, lines_of, stages_of
 from mydex.session import scratch_path
 from mydex.sources import tables
 from mydex.sources.exports import append_quarantine
 
 
-def _items(spark, tables_dir):
-    return shopping.item_table(stages_of(spark, tables_dir)["kept_lines"])
-
-
 def _orders(spark, tables_dir):
-    return marts.shopping_order_table(stages_of(spark, tables_dir)["kept_lines"])
+    return marts.shopping_order_table(kept_lines_of(spark, tables_dir))
 
 
 def _profiles(spark, tables_dir):
@@ -30,11 +26,11 @@ def _domain(spark, tables_dir, data_type):
 
 
 def category_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.category_month_summary(_items(spark, tables_dir))
+    return A.category_month_summary(items_of(spark, tables_dir))
 
 
 def market_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.market_share_by_month(_items(spark, tables_dir))
+    return A.market_share_by_month(items_of(spark, tables_dir))
 
 
 def cancellation_rate_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +46,7 @@ def buyer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_products_by_month(_items(spark, tables_dir))
+    return A.top_products_by_month(items_of(spark, tables_dir))
 
 
 def top_buyers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +54,7 @@ def top_buyers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unclassified_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.unclassified_products(_items(spark, tables_dir))
+    return A.unclassified_products(items_of(spark, tables_dir))
 
 
 def order_payment_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,15 +78,15 @@ def app_install_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_gender_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.region_gender_spend(_items(spark, tables_dir), _profiles(spark, tables_dir))
+    return A.region_gender_spend(items_of(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def co_purchased_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.co_purchased_categories(_items(spark, tables_dir))
+    return A.co_purchased_categories(items_of(spark, tables_dir))
 
 
 def repeat_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.repeat_purchases(_items(spark, tables_dir))
+    return A.repeat_purchases(items_of(spark, tables_dir))
 
 
 def search_keyword_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +98,11 @@ def search_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 stages_of(spark, tables_dir)["kept_lines"])
 
 
+def reidentification_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users each combination of profile attributes would single out."""
+    return profiles.reidentification_risk(_profiles(spark, tables_dir))
+
+
 def bank_monthly_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.bank_monthly_cashflow(_domain(spark, tables_dir, "FPBank"))
 
@@ -152,7 +153,7 @@ def quarantine_unidentified(spark: SparkSession, tables_dir: str, quarantine_dir
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_distinct_buyers(_items(spark, tables_dir))
+    return A.approx_distinct_buyers(items_of(spark, tables_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from mydex.operators import learning, marts
-from mydex.plans.shopping import lines_of, stages_of
+from mydex.plans.shopping import kept_lines_of, lines_of
 from mydex.session import scratch_path
 
 log = logging.getLogger(__name__)
@@ -40,4 +40,4 @@ def learn_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_next_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learning.next_month_spend(marts.shopping_order_table(stages_of(spark, tables_dir)["kept_lines"]))
+    return learning.next_month_spend(marts.shopping_order_table(kept_lines_of(spark, tables_dir)))

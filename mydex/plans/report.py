@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mydex.operators import marts, report
-from mydex.plans.shopping import stages_of
+from mydex.operators.shopping import item_table
+from mydex.plans.shopping import items_of, kept_lines_of
 from mydex.sources import lookups, tables
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    kept = stages_of(spark, tables_dir)["kept_lines"]
-    from mydex.operators.shopping import item_table
+    kept = kept_lines_of(spark, tables_dir)
     return item_table(kept), marts.shopping_order_table(kept), tables.read_report_requests(spark, tables_dir)
 
 
@@ -39,8 +39,7 @@ def report_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items, _, req = _inputs(spark, tables_dir)
-    return report.breakdown(items, req)
+    return report.breakdown(items_of(spark, tables_dir), tables.read_report_requests(spark, tables_dir))
 
 
 def analyze_shopping_report(spark: SparkSession, tables_dir: str) -> DataFrame:

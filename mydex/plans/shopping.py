@@ -23,25 +23,24 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stages_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The cleaning steps.
 
-    The newest-snapshot lines are persisted because leaf repair reads them
-    twice, and the kept lines because marts and reports read them several
-    times within one plan.  Both spill to disk rather than fail, and lost
+    The distinct and the newest-snapshot lines are persisted because the next
+    step reads them twice.  They spill to disk rather than fail, and lost
     blocks are recomputed from the plan.
     """
-    stages = shopping.cleaning_stages(lines_of(spark, tables_dir),
-                                      tables.read_keyword_rules(spark, tables_dir),
-                                      tables.read_market_aliases(spark, tables_dir),
-                                      share=lambda df: df.persist(StorageLevel.MEMORY_AND_DISK))
-    stages["kept_lines"] = stages["kept_lines"].persist(StorageLevel.MEMORY_AND_DISK)
-    return stages
+    return shopping.cleaning_stages(lines_of(spark, tables_dir),
+                                    tables.read_keyword_rules(spark, tables_dir),
+                                    tables.read_market_aliases(spark, tables_dir),
+                                    share=lambda df: df.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def kept_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stages_of(spark, tables_dir)["kept_lines"]
+    """The kept lines, persisted for plans that read them several times."""
+    return stages_of(spark, tables_dir)["kept_lines"].persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def items_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shopping.item_table(kept_lines_of(spark, tables_dir))
+    """The item table for plans that read it once."""
+    return shopping.item_table(stages_of(spark, tables_dir)["kept_lines"])
 
 
 def shopping_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def user_net_worth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_net_worth(domains.bank(records), domains.stock(records))
 
 
+def bank_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's total bank balance at the end of every month."""
+    return users.bank_balance_history(domains.bank(records_of(spark, tables_dir)))
+
+
 def user_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, searches, medicines, bank transactions and card approvals of each user by day."""
     records = _stored_records(spark, tables_dir, ["OpenMarket", "KeywordEngine", "MedicalRecord", "FPBank",
