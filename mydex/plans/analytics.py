@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mydex.operators import analytics as A
-from mydex.operators import domains, envelopes, marts, profiles, shopping
+from mydex.operators import domains, envelopes, marts, profiles
 from mydex.plans.convert import envelope_records, records_of
 from mydex.plans.shopping import envelopes_of, items_of, kept_lines_of, lines_of, stages_of
 from mydex.session import scratch_path
