@@ -246,7 +246,9 @@ def sketched_components(documents: DataFrame, words: int = WORDS, percent: int =
     (features.filter("n_shingles > 0").groupBy(*SIGNATURE).agg(F.min("doc_id").alias("first"))
      .write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
-    sets = features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    (features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+     .select("doc_id", "n_shingles", "keys", "sketch").write.parquet(f"{path}/sets"))
+    sets = spark.read.parquet(f"{path}/sets")                  # read several times below
 
     members = buckets(sets, path)
     shingles = full_sets(documents, members, f"{path}/shingles", words)
