@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mydex.llm.bitmaps import likely_in
 from mydex.llm.blocks import dealt, grouped, whole_groups
 from mydex.llm.textbytes import LOWER, mix, shingle_hashes, shingle_sets, text_slices, word_hashes, word_spans
 from mydex.operators.components import connected_components
@@ -107,20 +108,30 @@ def sketches(documents: DataFrame, words: int = WORDS) -> DataFrame:
         sketch, "doc_id long, n_shingles long, sig_a long, sig_b long, keys array<long>, sketch array<long>")
 
 
-def buckets(sets: DataFrame, path: str) -> DataFrame:
-    """(key, doc_id, meets) of every bucket of two or more documents; of buckets with equal members one stays.
+def one_of_each(members: DataFrame) -> DataFrame:
+    """The rows (key, doc_id, ...) of buckets, where of those with equal members one stays."""
+    met = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    kept = met.groupBy("size", "members").agg(F.min("key").alias("key")).select("key")
+    return members.join(kept, "key", "left_semi")
 
-    ``meets`` counts the documents that the row's document meets over all its buckets.
+
+def buckets(features: DataFrame, firsts: DataFrame, path: str) -> DataFrame:
+    """(key, doc_id, meets) of every bucket of two or more sets; of buckets with equal members one stays.
+
+    ``firsts`` names one document of each distinct set.  ``meets`` counts the
+    documents that the row's document meets over all its buckets.
     """
-    spark = sets.sparkSession
-    keys = sets.select("doc_id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-    keys.join(met.filter("size > 1"), "key").write.parquet(f"{path}/met")
-    shared = spark.read.parquet(f"{path}/met")
-    one_of_each = shared.groupBy("size", "members").agg(F.min("key").alias("key")).select("key")
-    meets = shared.groupBy("doc_id").agg(F.sum("size").alias("meets"))
-    (shared.select("key", "doc_id").join(one_of_each, "key", "left_semi").join(meets, "doc_id")
-     .write.parquet(f"{path}/buckets"))
+    spark = features.sparkSession
+    keys = features.select("doc_id", F.xxhash64(*SIGNATURE).alias("set"), F.explode("keys").alias("key"))
+    (keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high")
+     .select("key").write.parquet(f"{path}/shared"))
+    shared = spark.read.parquet(f"{path}/shared")
+    (likely_in(keys.select("key", "doc_id"), "key", shared).join(firsts, "doc_id", "left_semi")
+     .join(shared, "key", "left_semi").write.parquet(f"{path}/met"))
+    met = spark.read.parquet(f"{path}/met")
+    size = met.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    meets = met.join(size, "key").groupBy("doc_id").agg(F.sum("size").alias("meets"))
+    one_of_each(met).join(meets, "doc_id").write.parquet(f"{path}/buckets")
     return spark.read.parquet(f"{path}/buckets")
 
 
@@ -156,7 +167,7 @@ def full_sets(documents: DataFrame, wanted: DataFrame, path: str, words: int) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                              ["doc_id", "shingles"])
 
-    (documents.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    (likely_in(documents.select("doc_id", "text"), "doc_id", wanted).join(wanted, "doc_id", "left_semi")
      .mapInArrow(hashed, "doc_id long, shingles array<long>").write.parquet(path))
     return documents.sparkSession.read.parquet(path)
 
@@ -246,12 +257,13 @@ def sketched_components(documents: DataFrame, words: int = WORDS, percent: int =
     (features.filter("n_shingles > 0").groupBy(*SIGNATURE).agg(F.min("doc_id").alias("first"))
      .write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
-    (features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-     .select("doc_id", "n_shingles", "keys", "sketch").write.parquet(f"{path}/sets"))
+    members = buckets(features, classes.select(F.col("first").alias("doc_id")), path)
+    members.select("doc_id").distinct().write.parquet(f"{path}/wanted")
+    wanted = spark.read.parquet(f"{path}/wanted")
+    (likely_in(features.select("doc_id", "n_shingles", "sketch"), "doc_id", wanted).join(wanted, "doc_id", "left_semi")
+     .write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")                  # read several times below
-
-    members = buckets(sets, path)
-    shingles = full_sets(documents, members, f"{path}/shingles", words)
+    shingles = full_sets(documents, wanted, f"{path}/shingles", words)
     confirmed(centre_pairs(members, sets, percent), shingles, percent).write.parquet(f"{path}/links/0")
     components = connected_components(spark.read.parquet(f"{path}/links/0"))
 
@@ -270,7 +282,7 @@ def sketched_components(documents: DataFrame, words: int = WORDS, percent: int =
     def link(table: pa.Table) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(side) for side in joining_links(table, percent)], ["a", "b"])
 
-    weighed = sifted.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    weighed = one_of_each(sifted).join(sets.select("doc_id", "n_shingles"), "doc_id")
     (_in_blocks(weighed, "n_shingles", BLOCK_SHINGLES, shingles, link, "a long, b long")
      .write.parquet(f"{path}/links/1"))
 
