@@ -272,6 +272,8 @@ def normalize_market(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 RULE_FIELDS = ["rule_pos", "keyword", "category1", "category2", "category3", "category4"]
+SCANNED_RULES = 1000         # more are looked up through an index
+PART_LENGTH = 3              # characters of a keyword that the index knows it by
 
 
 def _rules_array(rules: DataFrame) -> Column:
@@ -282,19 +284,48 @@ def _rules_array(rules: DataFrame) -> Column:
     return rules.agg(F.array_sort(F.collect_list(F.struct(*RULE_FIELDS)))).scalar()
 
 
+def _parts(text: str, size: int) -> Column:
+    """All runs of ``size`` characters of a text; a shorter text is its own only part."""
+    last = F.greatest(F.length(text) - size + 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col(text), i, F.lit(size)))
+
+
+def _rules_by_part(rules: DataFrame) -> DataFrame:
+    """(part, keyword, _hit): each keyword with its first rule, under the part that the fewest keywords share."""
+    first = rules.filter("keyword is not null").groupBy("keyword").agg(F.min(F.struct(*RULE_FIELDS)).alias("_hit"))
+    parts = first.select("keyword", F.explode(F.array_distinct(_parts("keyword", PART_LENGTH))).alias("part"))
+    shared = parts.groupBy("part").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = parts.join(shared, "part").groupBy("keyword").agg(F.min(F.struct("_n", "part"))["part"].alias("part"))
+    return rarest.join(first, "keyword")
+
+
+def _first_rule_by_name(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """(name, _hit) of the distinct names that contain a keyword, found through the keywords' parts."""
+    every = F.array_distinct(F.concat(F.array(F.lit("")), *[_parts("name", n) for n in range(1, PART_LENGTH + 1)]))
+    return (names.select("name", F.explode(every).alias("part"))
+            .join(checked_broadcast(_rules_by_part(rules), rules), "part")
+            .filter(F.col("name").contains(F.col("keyword"))).groupBy("name").agg(F.min("_hit").alias("_hit")))
+
+
 def classify_with_rule(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """classify_by_keyword plus ``_rule_pos``, the rule that classified a line.
 
-    The ordered rules travel with the tasks: each unclassified line scans them
-    inside the JVM and takes the first whose keyword occurs literally in its
-    name, with no shuffle.
+    Up to ``SCANNED_RULES`` ordered rules travel with the tasks: each
+    unclassified line scans them inside the JVM and takes the first whose
+    keyword occurs literally in its name, with no shuffle.  More rules are
+    indexed by a part of their keyword, and each distinct name meets only the
+    rules whose part it has; this reads ``lines`` twice.
     """
     u = labels.UNCLASSIFIED
     todo = F.col("_todo")
     marked = lines.withColumn("_todo", F.col("category1") == u)
-    hit = F.get(F.filter(F.col("_rules"), lambda r: F.col("name").contains(r["keyword"])), 0)
-    out = (marked.withColumn("_rules", _rules_array(rules))
-           .withColumn("_hit", F.when(todo & F.col("name").isNotNull(), hit)))
+    if rules.limit(SCANNED_RULES + 1).count() <= SCANNED_RULES:
+        hit = F.get(F.filter(F.col("_rules"), lambda r: F.col("name").contains(r["keyword"])), 0)
+        out = (marked.withColumn("_rules", _rules_array(rules))
+               .withColumn("_hit", F.when(todo & F.col("name").isNotNull(), hit)))
+    else:
+        names = marked.filter(todo & F.col("name").isNotNull()).select("name").distinct()
+        out = marked.join(_first_rule_by_name(names, rules), "name", "left")
     levels = {c: F.when(todo, F.when(F.col("_hit").isNotNull(), F.col(f"_hit.{c}"))
                         .otherwise(F.lit(u))).otherwise(F.col(c)) for c in CATEGORIES}
     return out.select(*[levels.get(c, F.col(c)).alias(c) for c in lines.columns],
