@@ -30,7 +30,6 @@ NOTICES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
 ]
-ANCHORS = 3                  # rarest words of a notice that are looked up
 COVERAGE = 0.75              # share of a notice's words that must stand in place
 
 # Everything below 0x80 that is not a digit or a lower-case letter parts words.
@@ -67,17 +66,26 @@ def _places(words: Column, phrase: str) -> Column:
 
 
 def _coverage(words: Column, notice: str, rarity: dict[str, float]) -> Column:
-    """The largest share of a notice's words in place, over all places of its rarest words."""
+    """The largest share of a notice's words in place, over all places that its rarest words point to.
+
+    One more word is looked up than may be missing, so no place with enough
+    words is passed over.
+    """
     parts = notice.split()
-    rare = sorted(range(len(parts)), key=lambda i: (-rarity[parts[i]], i))[:ANCHORS]
+    anchors = math.floor((1 - COVERAGE) * len(parts)) + 1
+    places: dict[str, list[int]] = {}
+    for k in sorted(range(len(parts)), key=lambda i: (-rarity[parts[i]], i))[:anchors]:
+        places.setdefault(parts[k], []).append(k)
+
+    def starts(word: Column, i: Column) -> Column:
+        return F.coalesce(*[F.when(word == part, F.array(*[i - k for k in ks])) for part, ks in places.items()])
 
-    def aligned(word: Column, i: Column) -> Column:
-        start = F.coalesce(*[F.when(word == parts[k], i - k) for k in rare])
-        hits = sum((F.when(F.when(start + k >= 0, F.get(words, start + k)) == part, 1).otherwise(0)
-                    for k, part in enumerate(parts)), F.lit(0))
-        return F.when(start.isNotNull(), hits / len(parts))
+    def share(start: Column) -> Column:
+        return sum((F.when(F.when(start + k >= 0, F.get(words, start + k)) == part, 1).otherwise(0)
+                    for k, part in enumerate(parts)), F.lit(0)) / len(parts)
 
-    return F.coalesce(F.array_max(F.transform(words, aligned)), F.lit(0.0))
+    found = F.array_distinct(F.flatten(F.filter(F.transform(words, starts), lambda s: s.isNotNull())))
+    return F.coalesce(F.array_max(F.transform(found, share)), F.lit(0.0))
 
 
 def license_labels(documents: DataFrame, rarity: dict[str, float]) -> DataFrame:
