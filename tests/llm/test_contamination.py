@@ -32,7 +32,9 @@ def test_planted_items_are_found(spark):
         rows.append((doc, text, doc))
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([*items.items(), (98, None), (99, "ka lo")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == planted
+    # The two words of item 99 also meet by chance; that is told, but drops no document.
+    by_chance = {(doc, 99) for doc, text, _ in rows if " ka lo " in f" {text or ''} ".lower().replace(",", "")}
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == planted | by_chance
     kept = drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc for doc, _ in planted}
@@ -79,3 +81,53 @@ def test_no_benchmark_drops_nothing(spark, odd_documents):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_leaks(odd_documents, empty).count() == 0
     assert drop_contaminated(odd_documents, empty).count() == odd_documents.count()
+
+
+def test_leaks_equal_a_comparison_of_every_place(spark):
+    # Made-up passages of few different words, so that parts of items turn up by chance, some with repeated words.
+    rng = random.Random(7)
+    words = "the of in to a is it on at as by or be an we so if up no do".split() + [f"w{i}" for i in range(60)]
+    weights = [1 / (i + 1) for i in range(len(words))]
+    items = {i: rng.choices(words, weights, k=rng.randint(5, 30)) for i in range(80)}
+    rows = []
+    for doc in range(60):
+        quoted = [w for w in items[rng.randrange(80)] if rng.random() < 0.8]
+        rows.append((doc, " ".join(rng.choices(words, weights, k=rng.randint(0, 150)) + quoted)))
+
+    def leaks(text, item):
+        step = (2 * len(item) + 32 + 3) // 4
+        for low in range(0, len(text), step):
+            part = text[low:low + 4 * step]
+            covered = subsequence(item, part) / len(item)
+            if covered >= 0.8 or covered >= 0.6 and subsequence(item[-4:], part) == len(item[-4:]):
+                return True
+        return False
+
+    def subsequence(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            before, row = row, [0]
+            for j, y in enumerate(b):
+                row.append(before[j] + 1 if x == y else max(before[j + 1], row[j]))
+        return row[-1]
+
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()],
+                                                  "item_id long, text string"))
+    expected = {(doc, i) for doc, text in rows for i, item in items.items() if leaks(text.split(), item)}
+    assert len(expected) > 60
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
+def test_scripts_without_blanks_and_short_items(spark):
+    # Made-up questions; document 1 changes one character of the first, document 2 only shares some characters.
+    items = [(1, "水在标准大气压下的沸点是多少摄氏度？一百度。"), (2, "ภาษาไทยเขียนโดยไม่เว้นวรรคระหว่างคำใช่หรือไม่"),
+             (3, "Who wrote Hamlet?"), (4, "?!")]
+    rows = [(0, "前言。水在标准大气压下的沸点是多少摄氏度？一百度。后记。", 0), (1, "水在标准大气压下的沸点为多少摄氏度,一百度", 0),
+            (2, "标准的水是多少？", 0), (3, "ก่อน ภาษาไทยเขียนโดยไม่เว้นวรรคระหว่างคำใช่หรือไม่ หลัง", 0),
+            (4, "“Who wrote Hamlet?” they asked.", 0), (5, "Who really wrote Hamlet?", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()}
+    assert found == {(0, 1), (1, 1), (3, 2), (4, 3)}
+    assert {r.doc_id for r in drop_contaminated(documents, benchmark).collect()} == {2, 4, 5}
