@@ -36,6 +36,7 @@ PERCENT = 80
 SKETCH_CELLS = 1 << 20       # counters of shingle frequency; 1 MB is sent to the tasks
 SMALL_SET = 12               # larger sets have too many subsets to be worth counting
 INDEX_SHARE = 10             # similar sets share at least a tenth of the smaller one in the index
+RARE_KEY = 16                # documents under one key that are paired
 BLOCK_SHINGLES = 1_000_000   # shingles of one side of a block comparison,
 BLOCK_DOCUMENTS = 3000       # and documents, on average
 STRIP = 512                  # documents compared with a block at a time
@@ -147,7 +148,7 @@ def shared_keys(sets: DataFrame, boundary: int, percent: int = PERCENT) -> DataF
 
 
 def plausible_documents(sets: DataFrame, keys: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """doc_id of the documents that share enough of their index to be similar to any other.
+    """(doc_id, least) of the documents that share enough of their index, ``least`` keys, to be similar to any other.
 
     All sets are indexed in one order and from the front.  An index that is
     longer by ``k`` shingles than one in common asks for has ``k`` more in
@@ -158,13 +159,35 @@ def plausible_documents(sets: DataFrame, keys: DataFrame, percent: int = PERCENT
     least = F.greatest(F.lit(1), F.floor(smallest / INDEX_SHARE))
     shared = keys.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
     return (sets.select("doc_id", least.alias("least")).join(shared, "doc_id")
-            .filter("shared >= least").select("doc_id"))
+            .filter("shared >= least").select("doc_id", "least"))
 
 
 def candidate_links(keys: DataFrame) -> DataFrame:
-    """Edges that connect all documents with a key in common."""
-    least = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
-    return keys.join(least, "key").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
+    """Edges that connect all documents which share as many keys as similar ones do.
+
+    Takes (doc_id, key, least), where ``least`` is what the document has in
+    common with any similar one.  Documents under a key that few have are
+    paired and their common keys counted; frequent keys count as common where
+    both documents have enough of them.  Two documents without a rare key in
+    common need ``least`` frequent ones each, and only such documents are
+    connected by a frequent key.  A few words that two texts share by chance
+    so join no groups, which would else grow faster than the corpus.
+    """
+    length = keys.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
+    held = keys.join(length.filter("length > 1"), "key").withColumn("frequent", F.col("length") > RARE_KEY)
+    documents = held.groupBy("doc_id", "least").agg(F.count_if("frequent").alias("frequent"))
+    pairs = (held.filter("not frequent").groupBy("key").agg(F.array_sort(F.collect_list("doc_id")).alias("ids"))
+             .select("ids", F.posexplode("ids").alias("at", "b"))
+             .select("b", F.explode(F.expr(f"slice(ids, at + 2, {RARE_KEY})")).alias("a"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("rare")))
+    for end in ("a", "b"):
+        pairs = pairs.join(documents.select(F.col("doc_id").alias(end), F.col("least").alias(f"least_{end}"),
+                                            F.col("frequent").alias(f"frequent_{end}")), end)
+    paired = pairs.filter("rare + least(frequent_a, frequent_b) >= greatest(least_a, least_b)").select("a", "b")
+    crowd = held.filter("frequent").join(documents.filter("frequent >= least").select("doc_id"), "doc_id", "left_semi")
+    first = crowd.groupBy("key").agg(F.min("doc_id").alias("b"))
+    stars = crowd.join(first, "key").select(F.col("doc_id").alias("a"), "b").filter("a <> b")
+    return paired.unionByName(stars).distinct()
 
 
 def _links(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray, percent: int) -> np.ndarray:
@@ -286,8 +309,8 @@ def near_duplicate_components(documents: DataFrame, words: int = WORDS, percent:
     boundary = small_set_boundary(sets, percent)
     shared_keys(sets, boundary, percent).write.parquet(f"{path}/keys")
     keys = spark.read.parquet(f"{path}/keys")
-    keys = keys.join(plausible_documents(sets.drop("small"), keys, percent), "doc_id", "left_semi")
-    groups = connected_components(candidate_links(keys))
+    keys.join(plausible_documents(sets.drop("small"), keys, percent), "doc_id").write.parquet(f"{path}/plausible")
+    groups = connected_components(candidate_links(spark.read.parquet(f"{path}/plausible")))
     members = groups.withColumnRenamed("node", "doc_id").join(
         classes.select(F.col("first").alias("doc_id"), "n_shingles", "copies"), "doc_id")
     verified_links(documents, members, words, percent).write.parquet(f"{path}/links")
