@@ -72,3 +72,12 @@ def test_texts_around_a_common_passage(spark, monkeypatch, limits):
     rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
     got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
     assert {tuple(r) for r in got.collect()} == expected(rows)
+
+
+def test_chance_words_in_common_join_no_candidate_groups(spark):
+    """Made-up keys: each document shares one with the next, and two pairs share all they need to."""
+    rows = [(i, 1000 + i + k, 5) for i in range(40) for k in (0, 1)]
+    rows += [(i, 5000 + k, 5) for i in (3, 30) for k in range(5)]
+    rows += [(i, 6000 + k, 5) for i in range(100, 140) for k in range(5)]      # under keys that many have
+    edges = near_duplicates.candidate_links(spark.createDataFrame(rows, "doc_id long, key long, least long"))
+    assert {tuple(sorted(r)) for r in edges.collect()} == {(3, 30)} | {(100, i) for i in range(101, 140)}
