@@ -8,6 +8,8 @@ months.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -348,10 +350,22 @@ def latest_checkup_metrics(general: DataFrame) -> DataFrame:
     return pick.select("user_id", "_r.checkup_date", *[F.col(f"_r.{c}").alias(c) for c in CHECKUP_METRICS])
 
 
+def approx_distinct(text: str, rsd: float) -> Column:
+    """Estimated number of distinct non-null texts, for groupings with very many small groups.
+
+    The sketch grows with the values it has seen, where that of
+    ``approx_count_distinct`` has its full size from the first one on.  It
+    passes over empty texts, so each text gets a letter in front.
+    """
+    lg_registers = ceil(2 * log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg(F.concat(F.lit("."), text), lg_registers)
+    return F.hll_sketch_estimate(sketch).cast("double")
+
+
 def approx_distinct_buyers(items: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (items.filter(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("id").isNotNull())
             .groupBy("year", "month", "category1")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("buyers_est")))
+            .agg(approx_distinct("id", rsd).alias("buyers_est")))
 
 
 def approx_spend_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -380,8 +394,8 @@ def approx_top_markets(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def approx_distinct_keywords(search: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (search_terms(search).groupBy("platform_name", "month")
-            .agg(F.approx_count_distinct("keyword_norm", rsd).cast("double").alias("keywords_est"),
-                 F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")))
+            .agg(approx_distinct("keyword_norm", rsd).alias("keywords_est"),
+                 approx_distinct("user_id", rsd).alias("users_est")))
 
 
 def quarantine_unidentified(envelopes: DataFrame) -> DataFrame:
