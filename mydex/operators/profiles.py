@@ -34,20 +34,25 @@ def profile_record(groups: Column) -> Column:
 
 
 def profile_struct(groups: Column) -> Column:
-    """The nine profile columns as one struct."""
-    info = F.from_json(profile_record(groups), USER_INFO_SCHEMA)
-    apps = F.array_join(F.transform(info["installedAppList"], lambda a: a["name"]), "/")
-    return F.struct(
-        decode_gender(info["gender"]).alias("user_gender"),
-        info["birthDate"].alias("user_birth"),
-        info["regionOfResidence"].alias("user_region"),
-        info["email"].alias("user_email"),
-        apps.alias("user_installed_app"),
-        info["deviceModel"].alias("user_device_model"),
-        info["mobileNetworkOperator"].alias("user_mobile_carrier"),
-        info["name"].alias("user_name"),
-        info["phoneNumber"].alias("user_phone_number"),
-    )
+    """The nine profile columns as one struct.
+
+    The record is found and read once, as the only element of a list, and the columns are taken from the result.
+    """
+    def columns(info: Column) -> Column:
+        apps = F.array_join(F.transform(info["installedAppList"], lambda a: a["name"]), "/")
+        return F.struct(
+            decode_gender(info["gender"]).alias("user_gender"),
+            info["birthDate"].alias("user_birth"),
+            info["regionOfResidence"].alias("user_region"),
+            info["email"].alias("user_email"),
+            apps.alias("user_installed_app"),
+            info["deviceModel"].alias("user_device_model"),
+            info["mobileNetworkOperator"].alias("user_mobile_carrier"),
+            info["name"].alias("user_name"),
+            info["phoneNumber"].alias("user_phone_number"),
+        )
+
+    return F.get(F.transform(F.array(F.from_json(profile_record(groups), USER_INFO_SCHEMA)), columns), 0)
 
 
 def with_profile(envelopes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mydex.functions.columns import number_or_null
 from mydex.operators.envelopes import is_valid_payload, parse_submissions, valid_envelopes
 from mydex.operators.payloads import deidentify, payload_field_profile
+from mydex.operators.profiles import with_profile
 
 PAYLOADS = [
     '{"data":[[{"a":1.50,"b":1e5}],[],[null,2]]}', '{"data":["[1,2]"]}', '{"data":[ "[1,2]", [1], {"a":["[1]"]}, 5, null]}',
@@ -73,3 +74,11 @@ def test_only_decimal_text_is_a_number(spark):
              "Infinity": None, "": None, "0x10": None, "1,000": None, None: None}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number_or_null("t").alias("n"))
     assert {r.t: r.n for r in df.collect()} == texts
+
+
+def test_each_payload_is_read_once(deliveries):
+    """Quoting numbers and finding the profile stand once in the plan, however many columns use them."""
+    found = with_profile(valid_envelopes(deliveries, number_text=True)).select("profile.*")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert plan.count("StructField(installedAppList") == 1
