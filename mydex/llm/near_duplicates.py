@@ -22,9 +22,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mydex.llm.bitmaps import likely_in
 from mydex.llm.partials import SCHEMA as PARTIAL_SCHEMA
 from mydex.llm.partials import as_blocks, summed
 from mydex.llm.textbytes import LOWER, mix, shingle_hashes, shingle_sets, text_slices, word_hashes, word_spans
@@ -139,12 +140,16 @@ def _subset_keys(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_keys(sets: DataFrame, boundary: int, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, key) for every subset and indexed shingle that two or more documents have."""
+    """(doc_id, key) for every subset and indexed shingle that two or more documents have.
+
+    Keys are most of what the join moves, so they are moved once; what meets under a key is two numbers a document.
+    """
     large = sets.filter(F.col("n_shingles") * 100 >= percent * (boundary + 1))
     keys = (large.select("doc_id", F.explode("indexed").alias("key"))
             .unionByName(_subset_keys(sets.filter(F.col("n_shingles") <= boundary), percent)))
-    ends = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return keys.join(ends.filter("low < high").select("key"), "key").select("doc_id", "key")
+    holders = Window.partitionBy("key")
+    return (keys.withColumns({"low": F.min("doc_id").over(holders), "high": F.max("doc_id").over(holders)})
+            .filter("low < high").select("doc_id", "key"))
 
 
 def plausible_documents(sets: DataFrame, keys: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -268,7 +273,7 @@ def verified_links(documents: DataFrame, members: DataFrame, words: int = WORDS,
         .cast("int").alias("blocks"))
     dealt = members.join(size, "root").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     pairs = dealt.select("doc_id", "root", "copies", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-    texts = documents.select("doc_id", "text").join(pairs, "doc_id").select(
+    texts = likely_in(documents.select("doc_id", "text"), "doc_id", members).join(pairs, "doc_id").select(
         "doc_id", "text", "copies", "own", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
