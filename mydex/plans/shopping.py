@@ -23,9 +23,9 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stages_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The cleaning steps.
 
-    The distinct and the newest-snapshot lines are persisted because the next
-    step reads them twice.  They spill to disk rather than fail, and lost
-    blocks are recomputed from the plan.
+    The newest-snapshot lines are persisted because the next step reads them
+    twice.  They spill to disk rather than fail, and lost blocks are
+    recomputed from the plan.
     """
     return shopping.cleaning_stages(lines_of(spark, tables_dir),
                                     tables.read_keyword_rules(spark, tables_dir),
