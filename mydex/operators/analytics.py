@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from math import ceil, log2
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mydex import labels
 from mydex.functions.columns import (is_cancel_status, month_of, number_or_null,
                                      parse_created, year_of)
+from mydex.sources.lookups import BROADCAST_MAX_ROWS
 
 
 def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int,
@@ -246,13 +248,17 @@ def search_to_purchase(search: DataFrame, kept_lines: DataFrame, days: int = 7)
     equi-join: each purchased name is cut into its substrings of the lengths
     that its buyer searched for, so only matching (keyword, day) keys meet
     and no search is paired with a purchase it does not match.  The work is
-    linear in name length times the buyer's distinct keyword lengths.
+    linear in name length times the buyer's distinct keyword lengths.  Where
+    the keywords of all users are few enough to be sent to the purchases,
+    other substrings are dropped before they are moved.  The reduced searches
+    are persisted, since four steps read them.
     """
     s = search_terms(search).filter(F.col("user_id").isNotNull())
     s = s.withColumn("_day", F.try_to_date(F.substring("use_date", 1, 10), "yyyy-MM-dd"))
     keys = (s.filter(F.col("_day").isNotNull())
             .groupBy(F.col("user_id").alias("_user"), "keyword_norm", "_day")
-            .agg(F.count(F.lit(1)).alias("_n")))
+            .agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK))
+    words = keys.select("keyword_norm").distinct()
     lengths = (keys.groupBy("_user")
                .agg(F.collect_set(F.length("keyword_norm")).alias("_lengths")))
     pdate = F.try_to_date(F.regexp_replace(F.substring("date", 1, 10), "[./]", "-"), "yyyy-MM-dd")
@@ -264,8 +270,10 @@ def search_to_purchase(search: DataFrame, kept_lines: DataFrame, days: int = 7)
         F.filter("_lengths", lambda n: n <= F.length(name)),
         lambda n: F.transform(F.sequence(F.lit(1), F.length(name) - n + 1),
                               lambda i: F.substring(name, i, n))))
-    bought = (buys.join(lengths, "_user")
-              .select("_user", "_bday", F.explode(pieces).alias("keyword_norm")).distinct())
+    bought = buys.join(lengths, "_user").select("_user", "_bday", F.explode(pieces).alias("keyword_norm"))
+    if words.count() <= BROADCAST_MAX_ROWS:
+        bought = bought.join(F.broadcast(words), "keyword_norm", "left_semi")
+    bought = bought.distinct()
     reach = keys.select("_user", "keyword_norm", "_day",
                         F.explode(F.sequence(F.col("_day"), F.date_add("_day", days))).alias("_bday"))
     hits = (reach.join(bought, ["_user", "keyword_norm", "_bday"], "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from mydex.operators import shopping
+from mydex.operators import analytics, shopping
 
 from support import rows_of
 
@@ -44,3 +44,18 @@ def test_lines_brought_together_are_cleaned_alike(lines):
     assert [r["sub_id"] for r in latest.orderBy("sub_id").collect()] == [2, 4, 5, 6]
     for got, want in zip((latest, last), cleaned(lines)):
         assert rows_of(got.drop(shopping.PRODUCT)) == rows_of(want)
+
+
+def test_searches_are_worked_out_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def keyword(n):
+        made.add(1)
+        return ["tea", "cup"][n % 2]
+
+    search = spark.range(20, numPartitions=2).select(
+        F.lit("a").alias("user_id"), F.udf(keyword).asNondeterministic()("id").alias("keyword"), F.lit("2024-01-01").alias("use_date"))
+    bought = spark.createDataFrame([("a", "2024.01.05", "Green TEA"), ("a", "2024-01-09", "cup")], "id string, date string, name string")
+    found = analytics.search_to_purchase(search, bought)
+    assert rows_of(found) == [("cup", 10, 0, 0.0), ("tea", 10, 10, 1.0)]
+    assert made.value == 20
