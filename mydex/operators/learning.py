@@ -32,23 +32,31 @@ def _with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", name_tokens("name"))
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    """(name, category1, lines): equal lines once, with their number, spread over all tasks."""
+    return _spread(lines.groupBy("name", "category1").agg(F.count(F.lit(1)).cast("double").alias("lines")))
+
+
+def _spread(names: DataFrame) -> DataFrame:
+    """Names take little room and long to handle, so their size says too little about how many tasks they need."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_product_category(train: DataFrame, num_features: int = 1 << 18) -> PipelineModel:
-    """Fit on (name, category1) rows."""
-    indexer = StringIndexer(inputCol="category1", outputCol="label", handleInvalid="skip")
+    """Fit on (name, category1) rows.  Equal rows are read once and weigh as many as they are."""
+    indexer = StringIndexer(inputCol="category1", outputCol="label", handleInvalid="skip").fit(train)
     pipeline = Pipeline(stages=[
-        indexer,
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
+        NaiveBayes(featuresCol="features", labelCol="label", weightCol="lines", modelType="multinomial", smoothing=0.1),
     ])
-    model = pipeline.fit(_with_tokens(train))
-    label_names = model.stages[0].labels
-    return PipelineModel(stages=model.stages[1:] + [
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=label_names)])
+    model = pipeline.fit(_with_tokens(indexer.transform(_counted(train))))
+    return PipelineModel(stages=model.stages + [
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)])
 
 
 def predict_category(model: PipelineModel, names: DataFrame) -> DataFrame:
     """(name, predicted, confidence) for each row of ``names``."""
-    out = model.transform(_with_tokens(names))
+    out = model.transform(_with_tokens(_spread(names)))
     return out.select("name", "predicted",
                       F.array_max(vector_to_array("probability")).alias("confidence"))
 
@@ -63,8 +71,8 @@ def training_split(lines: DataFrame, holdout_modulus: int = 10):
 def holdout_accuracy(model: PipelineModel, train: DataFrame, holdout: DataFrame) -> float:
     """Accuracy on hold-out lines whose name never occurs in training lines."""
     unseen = holdout.join(train.select("name").distinct(), "name", "left_anti")
-    right = model.transform(_with_tokens(unseen)).agg(
-        F.avg((F.col("predicted") == F.col("category1")).cast("double"))).first()[0]
+    right = model.transform(_with_tokens(_counted(unseen))).agg(
+        F.sum(F.when(F.col("predicted") == F.col("category1"), F.col("lines")).otherwise(0.0)) / F.sum("lines")).first()[0]
     return float("nan") if right is None else right
 
 
