@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mydex.functions.columns import number_or_null
-from mydex.operators.envelopes import is_valid_payload, parse_submissions, valid_envelopes
+from mydex.operators.envelopes import is_valid_payload, parse_submissions, payload_groups, valid_envelopes
 from mydex.operators.payloads import deidentify, payload_field_profile
 from mydex.operators.profiles import with_profile
 
@@ -82,3 +82,11 @@ def test_each_payload_is_read_once(deliveries):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(") == 1
     assert plan.count("StructField(installedAppList") == 1
+
+
+def test_lists_are_read_in_one_go(spark):
+    """A payload of lists is not looked at element by element, and one with other elements gives the same lists."""
+    rows = [('{"data":[["a"],null,["b",{"c":1}]]}',), ('{"data":[["a"],5,["b",{"c":1}]]}',)]
+    groups = spark.createDataFrame(rows, "payload string").select(payload_groups(F.col("payload")).alias("groups"))
+    assert [r.groups for r in groups.collect()] == [[["a"], None, ["b", '{"c":1}']]] * 2
+    assert "ArrayType(ArrayType(StringType" in groups._jdf.queryExecution().optimizedPlan().toString()
