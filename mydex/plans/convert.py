@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mydex.operators import domains, envelopes, profiles
 from mydex.session import scratch_path
@@ -26,7 +27,9 @@ def records_of(spark: SparkSession, tables_dir: str, with_stem: bool = False) ->
 
 
 def domain_table(spark: SparkSession, tables_dir: str, data_type: str) -> DataFrame:
-    return domains.FLATTENERS[data_type](records_of(spark, tables_dir))
+    """One domain table; only payloads that may hold its records are read."""
+    wanted = envelopes.may_hold(F.col("payload"), domains.TABLE_SCHEMES[data_type])
+    return domains.FLATTENERS[data_type](envelope_records(tables.read_deliveries(spark, tables_dir).filter(wanted)))
 
 
 def convert_open_market(spark: SparkSession, tables_dir: str) -> DataFrame:

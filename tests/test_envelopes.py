@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mydex.functions.columns import number_or_null
-from mydex.operators.envelopes import is_valid_payload, parse_submissions, payload_groups, valid_envelopes
+from mydex.operators.envelopes import is_valid_payload, may_hold, parse_submissions, payload_groups, valid_envelopes
 from mydex.operators.payloads import deidentify, payload_field_profile
 from mydex.operators.profiles import with_profile
+from mydex.plans.convert import convert_medical_records
 
 PAYLOADS = [
     '{"data":[[{"a":1.50,"b":1e5}],[],[null,2]]}', '{"data":["[1,2]"]}', '{"data":[ "[1,2]", [1], {"a":["[1]"]}, 5, null]}',
@@ -90,3 +91,17 @@ def test_lists_are_read_in_one_go(spark):
     groups = spark.createDataFrame(rows, "payload string").select(payload_groups(F.col("payload")).alias("groups"))
     assert [r.groups for r in groups.collect()] == [[["a"], None, ["b", '{"c":1}']]] * 2
     assert "ArrayType(ArrayType(StringType" in groups._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_table_reads_only_payloads_that_may_hold_its_records(spark, tmp_path):
+    # Made-up payloads: a visit, the same with an escaped letter in its scheme, and a purchase.
+    visit = '{"data":[[{"identifier":{"scheme":"MedicalRecord"},"hospital":"h","visitDays":1.50}]]}'
+    rows = [visit, visit.replace("Med", "\\u004ded"), visit.replace("MedicalRecord", "OpenMarket")]
+    submissions = spark.createDataFrame([(i, "p/f.json", "u", None, None, text) for i, text in enumerate(rows)],
+                                        "sub_id long, file_name string, user_ref string, create_at string, "
+                                        "received_at timestamp, payload string")
+    assert [r.sub_id for r in submissions.filter(may_hold(F.col("payload"), ["MedicalRecord"])).collect()] == [0, 1]
+    submissions.write.parquet(f"{tmp_path}/submissions.parquet")
+    table = convert_medical_records(spark, str(tmp_path))
+    assert [(r.hospital_name, r.visit_days) for r in table.collect()] == [("h", "1.50")] * 2
+    assert "Contains(payload#" in table._jdf.queryExecution().optimizedPlan().toString()
