@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mydex.operators import marts, report
@@ -46,7 +47,7 @@ def analyze_shopping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rendered three-section report JSON of every request."""
     settings = lookups.report_settings(tables.read_report_variables(spark, tables_dir))
     items, orders, req = _inputs(spark, tables_dir)
-    spend = report.buyer_spend(items, orders, req)
+    spend = report.buyer_spend(items, orders, req).persist(StorageLevel.MEMORY_AND_DISK)   # for two sections
     return report.render_report(report.funnel(spend),
                                 report.distribution(spend, settings["ranks"]["q1"], settings["ranks"]["q3"]),
                                 report.breakdown(items, req), settings["units"])

@@ -75,3 +75,20 @@ def test_per_year_ratios_and_shares(spark):
     b = R.breakdown(items, requests, per_year=True)
     top = b.groupBy("request_id", "cate", "year").agg(F.max("share_money").alias("m"))
     assert top.filter(F.col("m").isNotNull() & (F.abs(F.col("m") - 100) > 1e-9)).count() == 0
+
+
+def test_sections_of_one_report_share_the_buyers_spend(spark, monkeypatch):
+    """What buyers spent is worked out once for the funnel and the distribution."""
+    read = []
+    settings = {"ranks": {"q1": 25.0, "q3": 75.0}, "units": {}}
+    monkeypatch.setattr(report, "_inputs", lambda *_: (None, None, None))
+    monkeypatch.setattr(report.tables, "read_report_variables", lambda *_: None)
+    monkeypatch.setattr(report.lookups, "report_settings", lambda _: settings)
+    monkeypatch.setattr(report.report, "buyer_spend", lambda *_: spark.range(1))
+    monkeypatch.setattr(report.report, "funnel", read.append)
+    monkeypatch.setattr(report.report, "distribution", lambda spend, *_: read.append(spend))
+    monkeypatch.setattr(report.report, "breakdown", lambda *_: None)
+    monkeypatch.setattr(report.report, "render_report", lambda *_: None)
+    report.analyze_shopping_report(spark, "tables")
+    assert read[0] is read[1] and read[0].is_cached
+    read[0].unpersist()
